@@ -357,3 +357,42 @@ def unresolved_links_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unseen_cards_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unseen_cards(_crawl(spark, tables_dir), read_table(spark, tables_dir, "bout_history"))
+
+
+INT_STATS = [
+    "kd", "sig_strike_landed", "sig_strike_attempts", "strike_landed", "strike_attempts",
+    "td_landed", "td_attempts", "sub_attempts", "pass", "rev",
+]
+
+
+def round_total_mismatches(totals: DataFrame, rounds: DataFrame) -> DataFrame:
+    """(url, statistic) where the per-round sum differs from the total."""
+    cols = [f"fighter_{s}_{c}" for s in (1, 2) for c in INT_STATS]
+    sums = rounds.groupBy("url").agg(*[F.sum(c).alias(c) for c in cols])
+    t = totals.select("url", *cols)
+    pairs = t.join(sums, "url")
+    long = pairs.select(
+        "url",
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(c).alias("stat_column"),
+                        t[c].alias("total"),
+                        sums[c].cast("long").alias("round_sum"),
+                    )
+                    for c in cols
+                ]
+            )
+        ).alias("x"),
+    ).select("url", "x.*")
+    return long.filter(
+        F.col("total").isNotNull()
+        & F.col("round_sum").isNotNull()
+        & (F.col("total") != F.col("round_sum"))
+    )
+
+
+def round_total_mismatches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    parsed = parse_bout_pages(_crawl(spark, tables_dir))
+    return round_total_mismatches(bout_totals(parsed), round_stats(parsed))
