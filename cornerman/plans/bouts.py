@@ -15,32 +15,36 @@ from pyspark.sql import functions as F
 from cornerman.functions import columns as C
 from cornerman.operators.ordinal import global_ordinal
 from cornerman.operators.reshape import mirror_sides, to_long
-from cornerman.sources.schemas import MEASURES, SIDE_STAT_COLUMNS
+from cornerman.sources.schemas import BOUT_HISTORY_COLUMNS, MEASURES, SIDE_STAT_COLUMNS
 from cornerman.sources.tables import read_table
 
 
-def fight_key_order() -> list[Column]:
+KEY_COLUMNS = ["date", "batch_id", "card_pos", "bout_pos"]
+
+
+def fight_key_order(columns: list[str]) -> list[Column]:
     """Chronological order of stored rows: date (nulls first), batch, then
-    cards and bouts listed earlier on their pages last within a batch. The
-    trailing URL and row hash only make the order repeatable; rows tied on
-    the four keys may take their keys in any order."""
-    return [
+    cards and bouts listed earlier on their pages last within a batch.
+
+    The remaining columns, in stored order, only make the order total and
+    repeatable (so a recomputed partition numbers its rows the same way);
+    rows tied on the four keys may take their keys in any order.
+    """
+    order = [
         F.col("_date").asc_nulls_first(),
         F.col("batch_id").asc_nulls_first(),
         F.col("card_pos").desc_nulls_last(),
         F.col("bout_pos").desc_nulls_last(),
-        F.col("fights").asc_nulls_first(),
-        F.col("_row_hash").asc(),
     ]
+    order += [F.col(c).asc_nulls_first() for c in columns if c not in KEY_COLUMNS]
+    return order
 
 
 def with_fight_pk(history: DataFrame) -> DataFrame:
     """Add ``_date`` (parsed) and ``fight_pk`` (1..N, no gaps) to history rows."""
-    keyed = history.withColumn("_date", C.long_date("date")).withColumn(
-        "_row_hash", F.xxhash64(*[F.col(c) for c in history.columns])
-    )
-    ranked = global_ordinal(keyed, fight_key_order(), "_ord")
-    return ranked.withColumn("fight_pk", F.col("_ord") + 1).drop("_ord", "_row_hash")
+    keyed = history.withColumn("_date", C.long_date("date"))
+    ranked = global_ordinal(keyed, fight_key_order(history.columns), "_ord")
+    return ranked.withColumn("fight_pk", F.col("_ord") + 1).drop("_ord")
 
 
 def fight_keys(history: DataFrame) -> DataFrame:
@@ -229,3 +233,131 @@ def measures_long_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bout_duration_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bout_duration(read_table(spark, tables_dir, "bout_history"))
+
+
+# Reference SQL (DuckDB dialect, tables as views named after them), used by
+# the tests to check the jobs above.
+
+_TIEBREAK_SQL = ", ".join(
+    f"{c} ASC NULLS FIRST" for c in BOUT_HISTORY_COLUMNS if c not in KEY_COLUMNS
+)
+
+CLEAN_BOUTS_SQL = """
+WITH parsed AS (
+  SELECT *,
+    coalesce(try_strptime(date, '%B %d, %Y'), try_strptime(date, '%b %d, %Y'))::DATE AS pdate
+  FROM bout_history
+)
+SELECT
+  pdate AS date,
+  row_number() OVER (ORDER BY pdate ASC NULLS FIRST, batch_id ASC, card_pos DESC,
+                     bout_pos DESC, {TIEBREAK})::BIGINT AS fight_pk,
+  fighter_1_fighter, fighter_1_kd, fighter_1_sig_strike_landed, fighter_1_sig_strike_attempts,
+  CASE WHEN fighter_1_sig_strike_landed = 0 AND fighter_1_sig_strike_attempts = 0 THEN 0.0
+       WHEN fighter_1_sig_strike_attempts = 0 THEN NULL
+       ELSE fighter_1_sig_strike_landed / fighter_1_sig_strike_attempts END
+    AS fighter_1_sig_strike_percent,
+  fighter_1_strike_landed, fighter_1_strike_attempts, fighter_1_td_landed, fighter_1_td_attempts,
+  CASE WHEN fighter_1_td_landed = 0 AND fighter_1_td_attempts = 0 THEN 0.0
+       WHEN fighter_1_td_attempts = 0 THEN NULL
+       ELSE fighter_1_td_landed / fighter_1_td_attempts END AS fighter_1_td_percent,
+  fighter_1_sub_attempts, fighter_1_pass, fighter_1_rev,
+  fighter_2_fighter, fighter_2_kd, fighter_2_sig_strike_landed, fighter_2_sig_strike_attempts,
+  CASE WHEN fighter_2_sig_strike_landed = 0 AND fighter_2_sig_strike_attempts = 0 THEN 0.0
+       WHEN fighter_2_sig_strike_attempts = 0 THEN NULL
+       ELSE fighter_2_sig_strike_landed / fighter_2_sig_strike_attempts END
+    AS fighter_2_sig_strike_percent,
+  fighter_2_strike_landed, fighter_2_strike_attempts, fighter_2_td_landed, fighter_2_td_attempts,
+  CASE WHEN fighter_2_td_landed = 0 AND fighter_2_td_attempts = 0 THEN 0.0
+       WHEN fighter_2_td_attempts = 0 THEN NULL
+       ELSE fighter_2_td_landed / fighter_2_td_attempts END AS fighter_2_td_percent,
+  fighter_2_sub_attempts, fighter_2_pass, fighter_2_rev,
+  trim(split_part(method, '-', 1)) AS method,
+  round_finished,
+  time,
+  coalesce(TRY_CAST(nullif(regexp_extract(time_format, '[0-9]'), '') AS INTEGER), round_finished)
+    AS rounds,
+  coalesce(referee, 'Missing') AS referee,
+  fighter_1_res, fighter_2_res,
+  (CASE WHEN contains(weight_class, 'Women') THEN 'Women' ELSE 'Men' END) || '_' ||
+    coalesce(nullif(regexp_extract(weight_class, '\\w+weight'), ''), 'Catchweight') AS weight_class,
+  fights, batch_id, card_pos, bout_pos
+FROM parsed
+""".replace("{TIEBREAK}", _TIEBREAK_SQL)
+
+FIGHT_KEYS_SQL = f"""
+SELECT fights, date, batch_id, card_pos, bout_pos, fight_pk FROM ({CLEAN_BOUTS_SQL})
+"""
+
+BOUT_PAIRS_SQL = f"""
+SELECT fight_pk, date, fighter_1_fighter AS fighter_a, fighter_2_fighter AS fighter_b,
+       coalesce(fighter_1_fighter, 'NA') || ' ' || coalesce(fighter_2_fighter, 'NA') AS fight
+FROM ({CLEAN_BOUTS_SQL})
+"""
+
+
+def _side_sql(own: int, other: int) -> str:
+    o, x = f"fighter_{own}_", f"fighter_{other}_"
+    return f"""
+SELECT date, fight_pk, {o}fighter AS fighter, method, {o}res AS res, time, weight_class,
+  {o}kd AS kd, {x}kd AS kds_received,
+  {o}sig_strike_attempts AS sig_strike_attempts, {o}sig_strike_landed AS sig_strike_landed,
+  {x}sig_strike_attempts - {x}sig_strike_landed AS sig_strikes_avoided,
+  {x}sig_strike_landed AS sig_strikes_received,
+  {o}strike_attempts AS strike_attempts, {o}strike_landed AS strike_landed,
+  {x}strike_attempts - {x}strike_landed AS strikes_avoided,
+  {x}strike_landed AS strikes_received,
+  {o}sub_attempts AS sub_attempts, {o}td_attempts AS td_attempts, {o}td_landed AS td_landed,
+  {x}td_attempts - {x}td_landed AS tds_defended, {x}td_landed AS tds_received,
+  {o}pass AS pass, {o}rev AS rev, round_finished, rounds,
+  CASE WHEN {o}strike_attempts = 0 THEN NULL
+       ELSE {o}sig_strike_attempts / {o}strike_attempts END AS sig_reg_mixture,
+  CASE WHEN {o}sig_strike_attempts + {o}strike_attempts = 0 THEN NULL
+       ELSE ({o}sig_strike_landed + {o}strike_landed)
+            / ({o}sig_strike_attempts + {o}strike_attempts) END AS sig_reg_percent,
+  {o}sig_strike_percent AS sig_strike_percent,
+  CASE WHEN {o}strike_attempts = 0 THEN NULL
+       ELSE {o}strike_landed / {o}strike_attempts END AS strike_percent,
+  {o}td_percent AS td_percent, {own} AS side, fights
+FROM clean_bouts
+"""
+
+
+PARTICIPANT_TABLE_SQL = (
+    f"WITH clean_bouts AS ({CLEAN_BOUTS_SQL})\n"
+    + _side_sql(1, 2)
+    + "UNION ALL"
+    + _side_sql(2, 1)
+)
+
+MEASURES_LONG_SQL = (
+    f"WITH participants AS ({PARTICIPANT_TABLE_SQL})\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT fight_pk, side, fighter, '{m}' AS measure, {m}::DOUBLE AS value FROM participants"
+        for m in MEASURES
+    )
+)
+
+BOUT_DURATION_SQL = f"""
+WITH k AS ({CLEAN_BOUTS_SQL}),
+h AS (
+  SELECT k.fight_pk, k.fights, k.time, k.round_finished, b.time_format,
+    CASE WHEN regexp_extract(b.time_format, '\\(([0-9]+(-[0-9]+)*)\\)', 1) = '' THEN []
+         ELSE list_transform(
+           string_split(regexp_extract(b.time_format, '\\(([0-9]+(-[0-9]+)*)\\)', 1), '-'),
+           lambda x: x::INTEGER) END AS lengths,
+    regexp_extract(k.time, '^([0-9]{{1,2}}):([0-9]{{2}})(:00)?$', 1) AS mm,
+    regexp_extract(k.time, '^([0-9]{{1,2}}):([0-9]{{2}})(:00)?$', 2) AS ss
+  FROM k JOIN (SELECT row_number() OVER (ORDER BY
+      coalesce(try_strptime(date, '%B %d, %Y'), try_strptime(date, '%b %d, %Y'))::DATE
+        ASC NULLS FIRST, batch_id ASC, card_pos DESC, bout_pos DESC, {_TIEBREAK_SQL}) AS fight_pk,
+      time_format FROM bout_history) b USING (fight_pk)
+)
+SELECT fight_pk, fights,
+  CASE WHEN time_format IS NULL OR round_finished IS NULL OR mm = '' OR round_finished < 1 THEN NULL
+       WHEN round_finished > len(lengths) AND NOT (round_finished = 1 AND len(lengths) = 0)
+         THEN NULL
+       ELSE (coalesce(list_sum(lengths[1:round_finished - 1]), 0) * 60
+             + mm::INTEGER * 60 + ss::INTEGER)::INTEGER END AS elapsed_seconds
+FROM h
+"""

@@ -309,3 +309,118 @@ def history_csv_roundtrip_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return history_csv_roundtrip(
         spark, read_table(spark, tables_dir, "bout_history"), scratch_path(spark, "history-csv")
     )
+
+
+# Reference SQL (DuckDB) for the reports above.
+
+def _with_bouts(body: str) -> str:
+    from cornerman.plans.bouts import CLEAN_BOUTS_SQL
+
+    return f"WITH clean_bouts AS ({CLEAN_BOUTS_SQL})\n{body}"
+
+
+def _with_participants(body: str) -> str:
+    from cornerman.plans.bouts import PARTICIPANT_TABLE_SQL
+
+    return f"WITH participants AS ({PARTICIPANT_TABLE_SQL})\n{body}"
+
+
+FIGHTER_RECORDS_SQL = _with_participants("""
+SELECT fighter, count(*) AS n_bouts,
+  count(*) FILTER (WHERE res = 'W') AS wins, count(*) FILTER (WHERE res = 'L') AS losses,
+  count(*) FILTER (WHERE res = 'D') AS draws, count(*) FILTER (WHERE res = 'N') AS no_contests,
+  min(date) AS first_date, max(date) AS last_date
+FROM participants GROUP BY fighter
+""")
+
+WIN_STREAKS_SQL = _with_participants("""
+, r AS (
+  SELECT fighter, res = 'W' AS win,
+    row_number() OVER (PARTITION BY fighter ORDER BY date, fight_pk, side) AS rn,
+    count(*) OVER (PARTITION BY fighter) AS n
+  FROM participants WHERE date IS NOT NULL
+), g AS (
+  SELECT *, rn - sum(CASE WHEN coalesce(win, false) THEN 1 ELSE 0 END)
+      OVER (PARTITION BY fighter ORDER BY rn) AS grp FROM r
+), runs AS (
+  SELECT fighter, grp, count(*) FILTER (WHERE coalesce(win, false)) AS len, max(rn) AS last_rn,
+         bool_or(rn = n AND coalesce(win, false)) AS is_current
+  FROM g GROUP BY fighter, grp
+)
+SELECT fighter, max(len)::INTEGER AS longest_streak,
+  coalesce(max(len) FILTER (WHERE is_current), 0)::INTEGER AS current_streak
+FROM runs GROUP BY fighter
+""")
+
+REMATCHES_SQL = _with_bouts("""
+SELECT least(fighter_1_fighter, fighter_2_fighter) AS fighter_x,
+       greatest(fighter_1_fighter, fighter_2_fighter) AS fighter_y,
+       count(*) AS n_bouts, min(date) AS first_date, max(date) AS last_date
+FROM clean_bouts GROUP BY 1, 2 HAVING count(*) >= 2
+""")
+
+REFEREE_WORKLOAD_SQL = _with_bouts("""
+, g AS (
+  SELECT referee, year(date)::INTEGER AS year, count(*) AS n_bouts,
+    count(*) FILTER (WHERE method IS NOT NULL AND method <> 'Decision') AS n_finishes
+  FROM clean_bouts GROUP BY 1, 2
+), t AS (SELECT year(date)::INTEGER AS year, count(*) AS total FROM clean_bouts GROUP BY 1)
+SELECT g.referee, g.year, g.n_bouts, g.n_finishes, g.n_bouts / t.total AS share
+FROM g JOIN t ON g.year IS NOT DISTINCT FROM t.year
+""")
+
+METHOD_BY_WEIGHT_CLASS_SQL = _with_bouts("""
+SELECT weight_class, method, count(*) AS n_bouts,
+  count(*) / sum(count(*)) OVER (PARTITION BY weight_class) AS share
+FROM clean_bouts GROUP BY 1, 2
+""")
+
+FINISH_ROUND_DISTRIBUTION_SQL = _with_bouts("""
+SELECT rounds, round_finished, count(*) AS n_bouts,
+  count(*) / sum(count(*)) OVER (PARTITION BY rounds) AS share
+FROM clean_bouts WHERE rounds IS NOT NULL AND round_finished IS NOT NULL GROUP BY 1, 2
+""")
+
+CARD_BOUT_COUNTS_SQL = """
+SELECT cards AS card_url, count(*) AS n_rows, count(DISTINCT fights) AS n_bouts,
+  count(DISTINCT batch_id) AS n_batches, min(batch_id) AS first_batch
+FROM bout_history GROUP BY cards
+"""
+
+HISTORY_DUPLICATES_SQL = """
+SELECT fights, count(*) AS n_rows, count(DISTINCT bout_history) AS n_distinct,
+  count(DISTINCT batch_id) AS n_batches
+FROM bout_history GROUP BY fights HAVING count(*) > 1
+"""
+
+HISTORY_QUALITY_CHECKS_SQL = """
+WITH f AS (
+  SELECT fights, batch_id, bout_pos, list_sort(list_filter([
+    CASE WHEN date IS NULL THEN 'date_missing' END,
+    CASE WHEN date IS NOT NULL AND coalesce(try_strptime(date, '%B %d, %Y'),
+         try_strptime(date, '%b %d, %Y')) IS NULL THEN 'date_unparsed' END,
+    CASE WHEN coalesce(fighter_1_sig_strike_landed > fighter_1_sig_strike_attempts, false)
+           OR coalesce(fighter_1_strike_landed > fighter_1_strike_attempts, false)
+           OR coalesce(fighter_1_td_landed > fighter_1_td_attempts, false)
+           OR coalesce(fighter_2_sig_strike_landed > fighter_2_sig_strike_attempts, false)
+           OR coalesce(fighter_2_strike_landed > fighter_2_strike_attempts, false)
+           OR coalesce(fighter_2_td_landed > fighter_2_td_attempts, false)
+         THEN 'landed_over_attempts' END,
+    CASE WHEN coalesce(fighter_1_fighter = fighter_2_fighter, false) THEN 'same_fighter' END,
+    CASE WHEN coalesce(fighter_2_res <> CASE WHEN fighter_1_res = 'L' THEN 'W'
+         WHEN fighter_1_res = 'W' THEN 'L' ELSE 'D' END, false) THEN 'result_mismatch' END,
+    CASE WHEN fighter_1_res IS NULL THEN 'no_result' END
+  ], lambda x: x IS NOT NULL)) AS rules
+  FROM bout_history
+)
+SELECT * FROM f WHERE len(rules) > 0
+"""
+
+PARSE_RUN_LOG_SQL = """
+SELECT (regexp_extract(line, '^([0-9-]+ [0-9:.]+): ([0-9]+) fights scraped$', 1) || '+00')::TIMESTAMPTZ
+         AS run_ts,
+       regexp_extract(line, '^([0-9-]+ [0-9:.]+): ([0-9]+) fights scraped$', 2)::BIGINT AS n_links
+FROM run_log
+WHERE regexp_full_match(line,
+  '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,6})?: [0-9]+ fights scraped')
+"""

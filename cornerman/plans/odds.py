@@ -286,3 +286,45 @@ def upset_rate_by_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def odds_line_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return odds_line_changes(clean_odds_job(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) for the cleaning jobs above.
+
+def _clean_odds_sql(all_suffixes: bool) -> str:
+    date_text = "array_to_string(toks[len(toks) - 2:], ' ')"
+    if all_suffixes:
+        stripped = f"regexp_replace(regexp_replace({date_text}, '([0-9])(st|nd|rd|th)( |$)', '\\1\\3'), 'th', '')"
+    else:
+        stripped = f"regexp_replace({date_text}, 'th', '')"
+
+    def odds(c: str) -> str:
+        squished = f"trim(regexp_replace(regexp_replace({c}, '\\+', ''), '\\s+', ' ', 'g'))"
+        return (
+            f"CASE WHEN regexp_full_match({squished}, '-?[0-9]+') "
+            f"THEN TRY_CAST({squished} AS INTEGER) END"
+        )
+
+    return f"""
+WITH t AS (
+  SELECT *, string_split(card, ' ') AS toks FROM odds_lines
+  WHERE card IS NOT NULL AND card <> 'Future Events'
+)
+SELECT
+  CASE WHEN len(toks) > 3 THEN array_to_string(toks[1:len(toks) - 3], ' ') END AS card,
+  fighter_a, {odds('fighter_a_odds')} AS fighter_a_odds,
+  fighter_b, {odds('fighter_b_odds')} AS fighter_b_odds,
+  CASE WHEN len(toks) >= 3 THEN try_strptime({stripped}, '%b %d %Y')::DATE END AS date
+FROM t
+"""
+
+
+CLEAN_ODDS_SQL = _clean_odds_sql(False)
+CLEAN_ODDS_ALL_SUFFIXES_SQL = _clean_odds_sql(True)
+
+ODDS_LINE_CHANGES_SQL = f"""
+WITH o AS ({CLEAN_ODDS_SQL}),
+d AS (SELECT DISTINCT card, date, fighter_a, fighter_b, fighter_a_odds, fighter_b_odds FROM o)
+SELECT card, date, fighter_a, fighter_b, count(*) AS n_lines,
+       min(fighter_a_odds) AS min_a, max(fighter_a_odds) AS max_a
+FROM d GROUP BY card, date, fighter_a, fighter_b HAVING count(*) > 1
+"""
