@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cornerman.functions.distance import osa_distance
 from cornerman.functions.signatures import signature_batches
-from cornerman.session import ship_package
+from cornerman.session import ship_package, shuffle_partitions
 
 METHODS = ("osa", "lv")
 
@@ -85,7 +85,19 @@ def matching_key_pairs(
     # The signature tables grow with the data (hundreds of rows per key)
     # while the planner sizes them from their input, so the join is pinned
     # to a shuffle on the signature instead of a broadcast.
-    ids = lsig.join(rsig.hint("shuffle_hash"), "sig").select("lkid", "rkid").distinct()
+    # Equal keys share every one of their signatures, so they are matched by
+    # a plain equi-join on the key id and left out of the signature join,
+    # which then only yields pairs of different keys.
+    near = (
+        lsig.join(rsig.hint("shuffle_hash"), "sig")
+        .filter(F.col("lkid") != F.col("rkid"))
+        .select("lkid", "rkid")
+        .distinct()
+    )
+    same = lk.select(F.col("kid").alias("lkid")).join(
+        rk.select(F.col("kid").alias("rkid")), F.col("lkid") == F.col("rkid")
+    )
+    ids = near.unionByName(same)
     cand = (
         ids.join(lk.withColumnRenamed("kid", "lkid"), "lkid")
         .join(rk.withColumnRenamed("kid", "rkid"), "rkid")
@@ -105,6 +117,9 @@ def matching_key_pairs(
     # An adjacent swap costs 2 in Levenshtein, so OSA <= k implies
     # Levenshtein <= 2k; the JVM check discards most candidates cheaply.
     pre = cand.filter(F.levenshtein("l", "r", 2 * max_dist) >= 0)
+    # The surviving candidates are few and small; spread them so the Python
+    # check runs in every core instead of one coalesced task.
+    pre = pre.repartition(shuffle_partitions(spark), "l", "r")
     return pre.withColumn("distance", osa_distance(F.col("l"), F.col("r"), max_dist)).filter(
         F.col("distance") <= max_dist
     )

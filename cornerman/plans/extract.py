@@ -158,25 +158,29 @@ def _table(n: int) -> Column:
     return F.get(F.filter("tables", lambda t: t["table_no"] == n), 0)
 
 
-def _detail(label: str) -> Column:
-    items = F.transform(
-        "detail_items",
-        lambda i: F.struct(
-            C.strip_ws(F.regexp_replace(i["text"], "\n", "")).alias("t")
-        ),
-    )
+def _detail_pairs() -> Column:
+    """The detail items as (label, value): newlines removed, split at the
+    first ':', label snake-cased; items without a value are dropped."""
+    texts = F.transform("detail_items", lambda i: C.strip_ws(F.regexp_replace(i["text"], "\n", "")))
     pairs = F.transform(
-        F.filter(items, lambda i: i["t"].contains(":")),
-        lambda i: F.struct(
-            F.lower(F.regexp_replace(C.strip_ws(F.substring_index(i["t"], ":", 1)), r"^(.*?)[\s/]", "$1_")).alias("label"),
-            C.strip_ws(F.regexp_extract(i["t"], r"^[^:]*:(?s)(.*)$", 1)).alias("value"),
+        F.filter(texts, lambda t: t.contains(":")),
+        lambda t: F.struct(
+            F.lower(
+                F.regexp_replace(C.strip_ws(F.substring_index(t, ":", 1)), r"^(.*?)[\s/]", "$1_")
+            ).alias("label"),
+            C.strip_ws(F.regexp_extract(t, r"^[^:]*:(?s)(.*)$", 1)).alias("value"),
         ),
     )
-    found = F.filter(pairs, lambda p: (p["label"] == label) & (p["value"] != ""))
+    return F.filter(pairs, lambda p: p["value"] != "")
+
+
+def _detail(label: str) -> Column:
+    found = F.filter("_details", lambda p: p["label"] == label)
     return F.get(found, 0).getField("value")
 
 
 def details_columns() -> list[Column]:
+    """Needs ``_details`` (from ``_detail_pairs``) in the input."""
     return [
         _detail("method").alias("method"),
         C.whole_number(_detail("round")).alias("round_finished"),
@@ -187,49 +191,56 @@ def details_columns() -> list[Column]:
 
 
 def outcome_columns() -> list[Column]:
-    persons = F.get("persons", 0).getField("text")
-    res1 = F.regexp_substr(persons, F.lit(r"\p{Lu}"))
-    title = F.get("titles", 0).getField("text")
+    """Needs ``_persons`` and ``_title`` in the input."""
+    res1 = F.regexp_substr(F.col("_persons"), F.lit(r"\p{Lu}"))
     return [
         res1.alias("fighter_1_res"),
         C.opposite_result(res1).alias("fighter_2_res"),
-        C.strip_ws(F.regexp_replace(title, "\n", "")).alias("weight_class"),
+        C.strip_ws(F.regexp_replace(F.col("_title"), "\n", "")).alias("weight_class"),
     ]
 
 
-def _totals_row() -> Column:
-    rows = _table(1).getField("rows")
-    return F.get(F.filter(rows, lambda r: F.size(r) >= 10), 0)
+def _prepared(parsed: DataFrame) -> DataFrame:
+    """Pull the pieces each bout job needs out of the parsed arrays once, so
+    the many output columns do not repeat the array lookups."""
+    totals = F.get(F.filter(_table(1).getField("rows"), lambda r: F.size(r) >= 10), 0)
+    rounds = F.filter(_table(2).getField("rows"), lambda r: F.size(r) >= 10)
+    return parsed.select(
+        "url",
+        totals.alias("_row"),
+        rounds.alias("_rounds"),
+        _detail_pairs().alias("_details"),
+        F.get("persons", 0).getField("text").alias("_persons"),
+        F.get("titles", 0).getField("text").alias("_title"),
+    )
 
 
 def bout_totals(parsed: DataFrame) -> DataFrame:
-    with_row = parsed.withColumn("_row", _totals_row()).filter(F.col("_row").isNotNull())
-    return with_row.select("url", *stat_columns(F.col("_row")))
+    prep = _prepared(parsed).filter(F.col("_row").isNotNull())
+    return prep.select("url", *stat_columns(F.col("_row")))
 
 
 def bout_details(parsed: DataFrame) -> DataFrame:
-    return parsed.select("url", *details_columns())
+    return _prepared(parsed).select("url", *details_columns())
 
 
 def bout_outcome(parsed: DataFrame) -> DataFrame:
-    return parsed.select("url", *outcome_columns())
+    return _prepared(parsed).select("url", *outcome_columns())
 
 
 def bout_summary(parsed: DataFrame) -> DataFrame:
     """Totals, details and outcome of each bout page with a usable first
     table, side by side (one parse, so no join)."""
-    with_row = parsed.withColumn("_row", _totals_row()).filter(F.col("_row").isNotNull())
-    return with_row.select(
-        "url", *stat_columns(F.col("_row")), *details_columns(), *outcome_columns()
-    )
+    prep = _prepared(parsed).filter(F.col("_row").isNotNull())
+    return prep.select("url", *stat_columns(F.col("_row")), *details_columns(), *outcome_columns())
 
 
 def round_stats(parsed: DataFrame) -> DataFrame:
     """A row per round from each bout page's second table, with the bout's
     details and outcome repeated."""
-    rows = F.filter(_table(2).getField("rows"), lambda r: F.size(r) >= 10)
-    base = parsed.select(
-        "url", *details_columns(), *outcome_columns(), F.posexplode(rows).alias("_pos", "_row")
+    base = _prepared(parsed).select(
+        "url", *details_columns(), *outcome_columns(),
+        F.posexplode("_rounds").alias("_pos", "_row"),
     )
     detail_names = ["method", "round_finished", "time", "time_format", "referee",
                     "fighter_1_res", "fighter_2_res", "weight_class"]

@@ -20,6 +20,7 @@ from html.parser import HTMLParser
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 VOID = {
@@ -273,7 +274,12 @@ def parse_pages(
     fields += [T.StructField(n, T.ArrayType(TABLE)) for n in tables]
     schema = T.StructType(fields)
     fn = partial(_parse_batches, keep=list(keep), selectors=selectors, tables=tables)
-    return pages.select(*keep, "html").mapInPandas(fn, schema)
+    # Parsing is the costly step, so the pages are spread evenly over the
+    # shuffle partitions first (a stored table may arrive as a few large
+    # splits). The body is shuffled once; the parse then runs in parallel.
+    n = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    spread = pages.select(*keep, "html").repartition(n, F.xxhash64(*[F.col(k) for k in keep]))
+    return spread.mapInPandas(fn, schema)
 
 
 def records_frame(records: list[dict]) -> pd.DataFrame:
