@@ -48,6 +48,10 @@ def write_csv_table(df: DataFrame, path: str) -> None:
         .option("quoteAll", False)
         .option("escape", '"')
         .option("encoding", "UTF-8")
+        # The writer trims values by default, which would change names with
+        # leading or trailing spaces.
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -61,6 +65,8 @@ def read_csv_table(spark: SparkSession, path: str, schema) -> DataFrame:
         .option("mode", "FAILFAST")
         .option("emptyValue", "")
         .option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .schema(schema)
         .csv(path)
     )
