@@ -162,3 +162,29 @@ def running_count(
         .withColumn(name, F.col("_prior") + F.col("_run"))
     )
     return out.drop("_flag", "_tot", "_prior", "_run", PID)
+
+
+def rank_within(
+    df: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str | Column],
+    name: str,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """0-based ``row_number() - 1`` within each ``by`` group, in ``order``.
+
+    The rank is the global ordinal minus the group's first ordinal; the
+    group minimum is a partially aggregated ``min``, so a group holding most
+    of the rows never lands in one task. With no ``by`` it is the global
+    ordinal itself.
+    """
+    ranked = global_ordinal(df, [*[F.col(b) for b in by], *order], "_o", num_partitions)
+    if not by:
+        return ranked.withColumnRenamed("_o", name)
+    keys = [f"_k{i}" for i in range(len(by))]
+    firsts = ranked.groupBy(*[F.col(b).alias(k) for b, k in zip(by, keys)]).agg(
+        F.min("_o").alias("_o0")
+    )
+    cond = [F.col(b).eqNullSafe(F.col(k)) for b, k in zip(by, keys)]
+    out = ranked.join(firsts, cond, "inner").withColumn(name, F.col("_o") - F.col("_o0"))
+    return out.drop("_o", "_o0", *keys)

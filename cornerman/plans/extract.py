@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cornerman.functions import columns as C
+from cornerman.operators.ordinal import rank_within
 from cornerman.sources.html import parse_pages
 from cornerman.sources.schemas import INDEX_URL, ODDS_SEARCH_PREFIX, SIDE_STAT_COLUMNS
 from cornerman.sources.tables import read_table
@@ -293,13 +294,8 @@ def unseen_cards(crawl: DataFrame, history: DataFrame) -> DataFrame:
     have = latest_pages(crawl, "card").select(F.col("url").alias("card_url")).withColumn(
         "has_page", F.lit(True)
     )
-    # The index lists each card once per run, so ranking the unseen cards
-    # is a small, bounded sort.
-    from pyspark.sql import Window
-
-    ranked = firsts.withColumn(
-        "card_pos", (F.row_number().over(Window.orderBy("_first")) - 1).cast("int")
-    )
+    ranked = rank_within(firsts, [], [F.col("_first"), F.col("card_url")], "card_pos")
+    ranked = ranked.withColumn("card_pos", F.col("card_pos").cast("int"))
     return ranked.join(have, "card_url", "left").select(
         "card_url", "card_pos", F.coalesce(F.col("has_page"), F.lit(False)).alias("has_page")
     )

@@ -18,10 +18,11 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cornerman.functions import columns as C
+from cornerman.operators.ordinal import rank_within
 from cornerman.plans import extract as X
 from cornerman.plans.bouts import clean_bouts, participant_table
 from cornerman.sources.html import parse_pages
@@ -60,10 +61,7 @@ def refresh_bouts(
     )
     links = X.bout_links(parsed_cards)
     first_pos = links.groupBy("card_url", "bout_url").agg(F.min("pos").alias("_first"))
-    link_rank = first_pos.withColumn(
-        "bout_pos",
-        F.row_number().over(Window.partitionBy("card_url").orderBy("_first")) - 1,
-    )
+    link_rank = rank_within(first_pos, ["card_url"], [F.col("_first"), F.col("bout_url")], "bout_pos")
     wanted_bouts = links.select(F.col("bout_url").alias("url")).distinct()
     bout_crawl = crawl.join(wanted_bouts, "url", "left_semi")
     summary = X.bout_summary(X.parse_bout_pages(bout_crawl))
