@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cornerman.functions import columns as C
 from cornerman.operators.ordinal import rank_within
+from cornerman.operators.relational import unseen
 from cornerman.sources.html import parse_pages
 from cornerman.sources.schemas import INDEX_URL, ODDS_SEARCH_PREFIX, SIDE_STAT_COLUMNS
 from cornerman.sources.tables import read_table
@@ -125,13 +126,20 @@ def parse_bout_pages(crawl: DataFrame) -> DataFrame:
     return parse_pages(latest_pages(crawl, "bout"), BOUT_SELECTORS, {"tables": None})
 
 
+# A cell holds both sides, separated by the first stretch of white space
+# that contains two spaces (the two values sit in separate paragraphs).
+_TWO_SIDES = r"(?s)^(.*?)\s*? \s*? \s*(.*)$"
+
+
 def _sides(cell: Column, newline: str) -> tuple[Column, Column]:
-    parts = F.split(cell, "  ", 2)
+    split = cell.rlike(_TWO_SIDES)
+    first = F.when(split, F.regexp_extract(cell, _TWO_SIDES, 1)).otherwise(cell)
+    second = F.when(split, F.regexp_extract(cell, _TWO_SIDES, 2))
 
     def clean(x):
         return C.strip_ws(F.regexp_replace(x, "\n", newline))
 
-    return clean(F.get(parts, 0)), clean(F.get(parts, 1))
+    return clean(first), clean(second)
 
 
 def stat_columns(cells: Column, newline: str = "") -> list[Column]:
@@ -284,13 +292,12 @@ def unresolved_links(crawl: DataFrame, cards: DataFrame, links: DataFrame) -> Da
 def unseen_cards(crawl: DataFrame, history: DataFrame) -> DataFrame:
     """Index cards not yet in the history, ranked by first appearance."""
     cards = card_links(crawl)
-    stored = history.select(F.col("cards").alias("card_url")).distinct()
-    firsts = (
+    listed = (
         cards.filter(F.col("card_url").isNotNull())
         .groupBy("card_url")
         .agg(F.min("pos").alias("_first"))
-        .join(stored, "card_url", "left_anti")
     )
+    firsts = unseen(listed, history.select(F.col("cards").alias("card_url")), "card_url")
     have = latest_pages(crawl, "card").select(F.col("url").alias("card_url")).withColumn(
         "has_page", F.lit(True)
     )

@@ -424,3 +424,18 @@ FROM run_log
 WHERE regexp_full_match(line,
   '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,6})?: [0-9]+ fights scraped')
 """
+
+RUN_CADENCE_SQL = f"""
+WITH r AS ({PARSE_RUN_LOG_SQL}),
+o AS (SELECT *, row_number() OVER (ORDER BY run_ts, n_links) AS rn FROM r),
+g AS (
+  SELECT *, lag(run_ts) OVER (ORDER BY rn) AS prev_ts,
+    max(CASE WHEN n_links > 0 THEN rn ELSE 0 END) OVER (ORDER BY rn) AS last_nz
+  FROM o
+)
+SELECT run_ts, n_links,
+  date_diff('day', prev_ts::DATE, run_ts::DATE)::INTEGER AS gap_days,
+  dayname(run_ts) AS weekday,
+  (CASE WHEN n_links > 0 THEN 0 ELSE rn - last_nz END)::INTEGER AS zero_streak
+FROM g
+"""

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from cornerman.functions import columns as C
 from cornerman.operators.ordinal import rank_within
+from cornerman.operators.relational import latest_rows
 from cornerman.plans import extract as X
 from cornerman.plans.bouts import clean_bouts, participant_table
 from cornerman.sources.html import parse_pages
@@ -155,11 +156,7 @@ def run_bout_refresh(
 
 def odds_search_urls(participants: DataFrame) -> DataFrame:
     """Search URLs for the distinct fighters on the latest bout date."""
-    latest = participants.agg(F.max("date").alias("_latest"))
-    on_latest = participants.join(
-        F.broadcast(latest), participants["date"] == latest["_latest"], "left_semi"
-    )
-    names = on_latest.select("fighter").distinct()
+    names = latest_rows(participants, "date").select("fighter").distinct()
     return names.select("fighter", C.search_url(F.col("fighter"), ODDS_SEARCH_PREFIX).alias("url"))
 
 
@@ -167,7 +164,7 @@ def profile_links(crawl: DataFrame) -> DataFrame:
     """Links on search pages whose trimmed text equals the searched name."""
     parsed = parse_pages(X.latest_pages(crawl, "search"), {"results": "#page-content a"})
     query = F.substring(F.col("url"), len(ODDS_SEARCH_PREFIX) + 1, 1 << 30)
-    fighter = F.url_decode(F.regexp_replace(query, r"\+", "%20"))
+    fighter = F.try_url_decode(F.regexp_replace(query, r"\+", "%20"))
     rows = parsed.select(fighter.alias("fighter"), F.explode("results").alias("a"))
     return rows.filter(C.strip_ws(F.col("a.text")) == F.col("fighter")).select(
         "fighter", F.concat(F.lit(ODDS_SITE), F.col("a.href")).alias("profile_url")
