@@ -17,6 +17,23 @@ from pyspark.sql import functions as F
 from cornerman.operators.ordinal import materialize
 
 
+def _propagate(labels: DataFrame, e: DataFrame) -> DataFrame:
+    """One step: the smallest label among a vertex and its neighbours, then
+    the label of that label (pointer jumping)."""
+    via = (
+        e.join(labels.withColumnRenamed("id", "dst"), "dst")
+        .groupBy("src")
+        .agg(F.min("comp").alias("_nb"))
+    )
+    step = labels.join(via.withColumnRenamed("src", "id"), "id", "left").select(
+        "id", F.least("comp", F.coalesce("_nb", "comp")).alias("comp")
+    )
+    return step.alias("a").join(step.alias("b"), F.col("a.comp") == F.col("b.id"), "left").select(
+        F.col("a.id").alias("id"),
+        F.least(F.col("a.comp"), F.coalesce(F.col("b.comp"), F.col("a.comp"))).alias("comp"),
+    )
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """``vertices(id)``, ``edges(src, dst)`` to ``(id, component)`` where the
     component is the smallest id in it."""
@@ -29,21 +46,10 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     e = materialize(e, "cc-edges")
     labels = materialize(vertices.select("id", F.col("id").alias("comp")).distinct(), "cc-labels")
     for _ in range(max_rounds):
-        via = (
-            e.join(labels.withColumnRenamed("id", "dst"), "dst")
-            .groupBy("src")
-            .agg(F.min("comp").alias("_nb"))
-        )
-        step = labels.join(via.withColumnRenamed("src", "id"), "id", "left").select(
-            "id", F.least("comp", F.coalesce("_nb", "comp")).alias("comp")
-        )
-        jumped = step.alias("a").join(
-            step.alias("b"), F.col("a.comp") == F.col("b.id"), "left"
-        ).select(
-            F.col("a.id").alias("id"),
-            F.least(F.col("a.comp"), F.coalesce(F.col("b.comp"), F.col("a.comp"))).alias("comp"),
-        )
-        new = materialize(jumped, "cc-labels")
+        # Two propagate-and-jump steps per written round: half the writes
+        # and convergence checks, with lineage still bounded.
+        step = _propagate(_propagate(labels, e), e)
+        new = materialize(step, "cc-labels")
         changed = (
             new.alias("n")
             .join(labels.alias("o"), "id")
