@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cornerman.session import scratch_path, shuffle_partitions
+from cornerman.session import scratch_path
 
 PID = "_pid"
 
@@ -52,12 +52,17 @@ def global_ordinal(
     data. Rows tied on every key take consecutive ordinals in any order.
     With ``keep_partition`` the partition id stays as column ``_pid``.
     """
-    spark = df.sparkSession
-    n = num_partitions or shuffle_partitions(spark)
     keys = [_sort_col(c) for c in order]
+    # Without an explicit count, adaptive execution sizes the range
+    # partitions from the data; it only merges neighbouring ranges, so the
+    # partition order still follows the sort order.
+    spread = (
+        df.repartitionByRange(num_partitions, *keys)
+        if num_partitions
+        else df.repartitionByRange(*keys)
+    )
     tagged = (
-        df.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
+        spread.sortWithinPartitions(*keys)
         .withColumn(PID, F.spark_partition_id())
         .withColumn(
             "_local", F.monotonically_increasing_id() - F.shiftleft(F.col(PID).cast("long"), 33)
@@ -101,7 +106,7 @@ def ordered_lags(
     cross into another group are nulled.
     """
     max_lag = max(lags)
-    n = num_partitions or shuffle_partitions(df.sparkSession)
+    n = num_partitions
     keyed = df.withColumn("_grp", F.struct(*[F.col(b) for b in by]))
     ranked = global_ordinal(
         keyed, [*[F.col(b) for b in by], *order], "_ord", n, keep_partition=True
@@ -143,9 +148,9 @@ def running_count(
     The running count is a per-partition running sum plus the total of all
     earlier partitions (a broadcast table with one row per partition).
     """
-    n = num_partitions or shuffle_partitions(df.sparkSession)
     ranked = global_ordinal(
-        df.withColumn("_flag", flag.cast("long")), order, ordinal_name, n, keep_partition=True
+        df.withColumn("_flag", flag.cast("long")), order, ordinal_name, num_partitions,
+        keep_partition=True,
     )
     totals = ranked.groupBy(PID).agg(F.sum("_flag").alias("_tot"))
     prior = totals.select(

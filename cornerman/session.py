@@ -11,6 +11,7 @@ import zipfile
 from pyspark.sql import SparkSession
 
 _SHIPPED: set[str] = set()
+_LOCAL_CHECKPOINT: dict[str, str] = {}
 _LOCK = threading.Lock()
 
 
@@ -62,9 +63,17 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder on shared storage"
         )
-    local_dir = tempfile.mkdtemp(prefix="cornerman-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local_dir)
-    sc.setCheckpointDir(local_dir)
+    local_dir = _LOCAL_CHECKPOINT.get(sc.applicationId)
+    if local_dir is None:
+        local_dir = tempfile.mkdtemp(prefix="cornerman-ckpt-")
+        _LOCAL_CHECKPOINT[sc.applicationId] = local_dir
+        sc.setCheckpointDir(local_dir)
+        try:
+            spark.conf.set("spark.checkpoint.dir", local_dir)
+        except Exception:
+            # Some deployments refuse to change core settings at run time;
+            # the SparkContext already records the folder.
+            pass
     return local_dir
 
 
