@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cornerman.session import scratch_path
+from cornerman.session import scratch_path, shuffle_partitions
 
 PID = "_pid"
 
@@ -53,14 +53,10 @@ def global_ordinal(
     With ``keep_partition`` the partition id stays as column ``_pid``.
     """
     keys = [_sort_col(c) for c in order]
-    # Without an explicit count, adaptive execution sizes the range
-    # partitions from the data; it only merges neighbouring ranges, so the
-    # partition order still follows the sort order.
-    spread = (
-        df.repartitionByRange(num_partitions, *keys)
-        if num_partitions
-        else df.repartitionByRange(*keys)
-    )
+    # The partition count is the session's shuffle sizing: enough ranges for
+    # every core to sort and scan its share in parallel.
+    n = num_partitions or shuffle_partitions(df.sparkSession)
+    spread = df.repartitionByRange(n, *keys)
     tagged = (
         spread.sortWithinPartitions(*keys)
         .withColumn(PID, F.spark_partition_id())
