@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cornerman.functions import columns as C
-from cornerman.operators.ordinal import rank_within
+from cornerman.operators.ordinal import materialize, rank_within
 from cornerman.operators.relational import latest_rows
 from cornerman.plans import extract as X
 from cornerman.plans.bouts import clean_bouts, participant_table
@@ -54,9 +54,12 @@ def refresh_bouts(
     bout pages are not all fetched yet, instead of rejecting their links.
     """
     unseen = X.unseen_cards(crawl, history).filter(F.col("has_page"))
-    parsed_cards = X._parsed_cards(crawl).join(
-        unseen.select(F.col("card_url").alias("url")), "url", "left_semi"
-    )
+    # Only the unseen cards' pages are parsed (and then only their bout
+    # pages), so a run costs what is new, not the size of the history.
+    card_crawl = crawl.join(unseen.select(F.col("card_url").alias("url")), "url", "left_semi")
+    # Parsed pages feed several branches (dates, links, ranks, rejects);
+    # each is written once so no branch parses a page again.
+    parsed_cards = materialize(X._parsed_cards(card_crawl), "refresh-cards")
     dates = X.card_dates(parsed_cards).groupBy("card_url").agg(
         F.first("date_text", ignorenulls=False).alias("date")
     )
@@ -65,7 +68,7 @@ def refresh_bouts(
     link_rank = rank_within(first_pos, ["card_url"], [F.col("_first"), F.col("bout_url")], "bout_pos")
     wanted_bouts = links.select(F.col("bout_url").alias("url")).distinct()
     bout_crawl = crawl.join(wanted_bouts, "url", "left_semi")
-    summary = X.bout_summary(X.parse_bout_pages(bout_crawl))
+    summary = materialize(X.bout_summary(X.parse_bout_pages(bout_crawl)), "refresh-bouts")
     rejects = X.extraction_rejects(bout_crawl, links, summary)
     if hold_incomplete:
         waiting = (
