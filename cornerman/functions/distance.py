@@ -55,7 +55,7 @@ def osa(a: str, b: str, cap: int | None = None) -> int:
 
 
 def levenshtein_py(a: str, b: str) -> int:
-    """Plain Levenshtein distance (reference implementation for tests)."""
+    """Plain Levenshtein distance, a direct dynamic program the tests compare with."""
     prev = list(range(len(b) + 1))
     for i, ca in enumerate(a, 1):
         cur = [i]

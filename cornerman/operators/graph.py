@@ -6,7 +6,7 @@ label. Each round is two joins and an aggregate; the labels are written to
 the shared checkpoint folder between rounds, so lineage stays short and a
 lost executor only repeats the current round. The number of rounds grows
 with the logarithm of the component diameter, and only a count of changed
-labels reaches the driver.
+labels reaches the Spark driver.
 """
 
 from __future__ import annotations

@@ -235,7 +235,7 @@ def bout_duration_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bout_duration(read_table(spark, tables_dir, "bout_history"))
 
 
-# Reference SQL (DuckDB dialect, tables as views named after them), used by
+# Equivalent SQL (DuckDB dialect, tables as views named after them), used by
 # the tests to check the jobs above.
 
 _TIEBREAK_SQL = ", ".join(

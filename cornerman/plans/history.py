@@ -211,9 +211,9 @@ def run_cadence(runs: DataFrame) -> DataFrame:
     ordered window is small; ``running_count`` keeps it balanced anyway."""
     order = [F.col("run_ts"), F.col("n_links")]
     ranked = running_count(runs, order, F.col("n_links") > 0, "_nonzero")
-    prev = ranked.select(
-        (F.col("_ord") + 1).alias("_ord"), F.to_date("run_ts").alias("_prev_day")
-    )
+    # Calendar dates in UTC, independent of the session time zone.
+    ranked = ranked.withColumn("_day", _utc_date(F.col("run_ts")))
+    prev = ranked.select((F.col("_ord") + 1).alias("_ord"), F.col("_day").alias("_prev_day"))
     joined = ranked.join(prev, "_ord", "left")
     # runs since the last non-zero run: ordinal minus the ordinal where the
     # running count of non-zero runs last increased.
@@ -229,8 +229,8 @@ def run_cadence(runs: DataFrame) -> DataFrame:
     return j.select(
         "run_ts",
         "n_links",
-        F.date_diff(F.to_date("run_ts"), F.col("_prev_day")).cast("int").alias("gap_days"),
-        F.dayname("run_ts").alias("_d"),
+        F.date_diff(F.col("_day"), F.col("_prev_day")).cast("int").alias("gap_days"),
+        F.dayname("_day").alias("_d"),
         zero_streak.cast("int").alias("zero_streak"),
     ).select(
         "run_ts",
@@ -241,6 +241,10 @@ def run_cadence(runs: DataFrame) -> DataFrame:
     )
 
 
+def _utc_date(ts):
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
 _DAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 
 
@@ -311,7 +315,7 @@ def history_csv_roundtrip_job(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
-# Reference SQL (DuckDB) for the reports above.
+# Equivalent SQL (DuckDB) for the reports above, used by the tests.
 
 def _with_bouts(body: str) -> str:
     from cornerman.plans.bouts import CLEAN_BOUTS_SQL
@@ -434,8 +438,9 @@ g AS (
   FROM o
 )
 SELECT run_ts, n_links,
-  date_diff('day', prev_ts::DATE, run_ts::DATE)::INTEGER AS gap_days,
-  dayname(run_ts) AS weekday,
+  date_diff('day', (prev_ts AT TIME ZONE 'UTC')::DATE, (run_ts AT TIME ZONE 'UTC')::DATE)::INTEGER
+    AS gap_days,
+  dayname((run_ts AT TIME ZONE 'UTC')::DATE) AS weekday,
   (CASE WHEN n_links > 0 THEN 0 ELSE rn - last_nz END)::INTEGER AS zero_streak
 FROM g
 """

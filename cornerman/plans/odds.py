@@ -288,7 +288,7 @@ def odds_line_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return odds_line_changes(clean_odds_job(spark, tables_dir))
 
 
-# Reference SQL (DuckDB) for the cleaning jobs above.
+# Equivalent SQL (DuckDB) for the cleaning jobs above, used by the tests.
 
 def _clean_odds_sql(all_suffixes: bool) -> str:
     date_text = "array_to_string(toks[len(toks) - 2:], ' ')"

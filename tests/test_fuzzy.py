@@ -117,7 +117,7 @@ def _pairs_and_odds(spark):
     return pairs, lines
 
 
-def test_bout_odds_keeps_the_reference_semantics(spark):
+def test_bout_odds_filters_dates_after_the_join(spark):
     pairs, lines = _pairs_and_odds(spark)
     matched = odds.fuzzy_matchup_pairs(pairs, lines)
     got = bag(odds.bout_odds(pairs, matched).collect(), ["fight_pk", "fighter_a_ml"])
