@@ -236,10 +236,32 @@ def merge_odds_history(odds_lines: DataFrame, new_lines: DataFrame) -> DataFrame
     )
 
 
-def write_merged_odds(merged: DataFrame, path: str) -> None:
-    """Write the merged history to a new folder first; the caller swaps it
-    in only after the write has completed."""
-    merged.write.mode("errorifexists").parquet(path)
+def write_odds_history_version(merged: DataFrame, root: str) -> str:
+    """Write the merged history as a new version folder under ``root`` and
+    return its path. Readers (``read_odds_history``) only see a version once
+    its write has completed, so the history is replaced atomically and the
+    previous version stays readable until then; nothing is deleted."""
+    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    path = f"{root.rstrip('/')}/version={stamp}"
+    merged.select(*ODDS_LINE_COLUMNS).write.mode("errorifexists").parquet(path)
+    return path
+
+
+def read_odds_history(spark: SparkSession, root: str) -> DataFrame:
+    """The newest completed version written by ``write_odds_history_version``."""
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(root)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = [
+        st.getPath().toString()
+        for st in fs.listStatus(base)
+        if st.isDirectory()
+        and st.getPath().getName().startswith("version=")
+        and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+    ]
+    if not done:
+        raise FileNotFoundError(f"no completed odds history under {root}")
+    return spark.read.parquet(max(done)).select(*ODDS_LINE_COLUMNS)
 
 
 def refresh_odds(

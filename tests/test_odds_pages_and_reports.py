@@ -133,3 +133,17 @@ def test_win_model_beats_the_base_rate(spark, data_root):
         return -sum(y * math.log(max(p, eps)) + (1 - y) * math.log(max(1 - p, eps)) for p, y in ps) / len(ps)
 
     assert logloss(rows) < logloss([(base, y) for _, y in rows])
+
+
+def test_odds_history_versions(spark, scratch):
+    crawl = P.crawl_table(spark, _odds_fetches())
+    lines = refresh.odds_history(refresh._parsed_profiles(crawl))
+    root = os.path.join(scratch, "odds_history")
+    empty = spark.createDataFrame([], "card string, fighter_a string, fighter_a_odds string, fighter_b string, fighter_b_odds string")
+    refresh.write_odds_history_version(empty, root)
+    assert refresh.read_odds_history(spark, root).count() == 0
+    merged = refresh.merge_odds_history(refresh.read_odds_history(spark, root), lines)
+    refresh.write_odds_history_version(merged, root)
+    assert refresh.read_odds_history(spark, root).count() == 2
+    again = refresh.merge_odds_history(refresh.read_odds_history(spark, root), lines)
+    assert again.count() == 2
