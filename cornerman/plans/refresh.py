@@ -43,6 +43,7 @@ class BoutRefresh:
     rows: DataFrame
     rejects: DataFrame
     n_links: DataFrame
+    held: DataFrame | None = None
 
 
 def refresh_bouts(
@@ -70,6 +71,7 @@ def refresh_bouts(
     bout_crawl = crawl.join(wanted_bouts, "url", "left_semi")
     summary = materialize(X.bout_summary(X.parse_bout_pages(bout_crawl)), "refresh-bouts")
     rejects = X.extraction_rejects(bout_crawl, links, summary)
+    waiting = None
     if hold_incomplete:
         waiting = (
             links.join(rejects.filter(F.col("reason") == "missing"), "bout_url")
@@ -101,7 +103,7 @@ def refresh_bouts(
         .distinct()
     )
     n_links = links.agg(F.count(F.lit(1)).alias("n_links"))
-    return BoutRefresh(rows.select(*BOUT_HISTORY_COLUMNS), rejects, n_links)
+    return BoutRefresh(rows.select(*BOUT_HISTORY_COLUMNS), rejects, n_links, waiting)
 
 
 def audit_row(spark: SparkSession, refresh: BoutRefresh, stored: DataFrame, run_ts=None) -> DataFrame:
