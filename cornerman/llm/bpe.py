@@ -58,7 +58,7 @@ class TokenAutomaton:
     """Encodes single words by table-driven transitions."""
 
     def __init__(self, vocab: dict[str, int], merges: list, word_end: str = "") -> None:
-        self.arcs = vocab
+        self.arcs = dict(vocab)
         self.word_end = word_end
         # The longest token that starts with the same two characters.
         self.reach: dict[str, int] = {}
@@ -70,15 +70,17 @@ class TokenAutomaton:
         self.made: dict[int, tuple[int, int, int]] = {}
         for when, pair in enumerate(merges):
             left, right = pair.split(" ") if isinstance(pair, str) else pair
-            token = vocab[left + right]
+            if self._has_arc(vocab[left], vocab[right]):
+                self.made[vocab[left + right]] = (when, vocab[left], vocab[right])
+            else:  # an earlier merge always parts the pair
+                self.arcs.pop(left + right)
             self.removed[vocab[left], vocab[right]] = when
-            self.made[token] = (when, vocab[left], vocab[right])
         self.table: dict[tuple[int, int], bool] = {}
 
     def _has_arc(self, state: int, arc: int) -> bool:
         """Whether ``arc`` leaves ``state``: undo the later of the two
         gadgets until an arc turns out removed before it was copied."""
-        before = len(self.removed) + 1
+        before = len(self.removed) + 1  # later than any merge so far
         while True:
             if self.removed.get((state, arc), before) < before:
                 return False
