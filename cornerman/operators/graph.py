@@ -34,9 +34,10 @@ def _propagate(labels: DataFrame, e: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``vertices(id)``, ``edges(src, dst)`` to ``(id, component)`` where the
-    component is the smallest id in it."""
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """``vertices(id)``, ``edges(src, dst)`` to ``(id, comp)`` where ``comp``
+    is the smallest id of the component. Rounds go on until no label
+    changes, however long the chains are."""
     e = (
         edges.select("src", "dst")
         .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
@@ -45,7 +46,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     )
     e = materialize(e, "cc-edges")
     labels = materialize(vertices.select("id", F.col("id").alias("comp")).distinct(), "cc-labels")
-    for _ in range(max_rounds):
+    while True:
         # Two propagate-and-jump steps per written round: half the writes
         # and convergence checks, with lineage still bounded.
         step = _propagate(_propagate(labels, e), e)
@@ -57,7 +58,6 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
             .limit(1)
             .count()
         )
-        labels = new
         if changed == 0:
-            break
-    return labels
+            return new
+        labels = new
