@@ -110,3 +110,8 @@ def shingles(word_hashes: np.ndarray, size: int) -> np.ndarray:
     for k in range(size):
         out += word_hashes[k : k + n] * _IN_SHINGLE[k]
     return mix(out)
+
+
+def row_sums(values: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Sums of ``values`` between consecutive offsets; empty rows sum to 0."""
+    return np.diff(np.concatenate([[0], np.cumsum(values)])[at])
