@@ -196,6 +196,20 @@ def components_of(prints: DataFrame, radius: int) -> DataFrame:
     return prints.join(grouped.join(least, "group").select("fingerprint", "component"), "fingerprint")
 
 
+def one_of_each(docs: DataFrame, id_col: str = "doc_id", text: str = "text", size: int = 3, radius: int = 2) -> DataFrame:
+    """``docs`` with a single row of each near-duplicate group: that of the
+    smallest id, null first. Of fully repeated rows, one stays too."""
+    ship_package(docs.sparkSession)
+    # Stored with a row number, which then names the same row in every later read.
+    rows = docs.withColumns(
+        {"_print": fingerprint_column(F.col(text), size), "_row": F.monotonically_increasing_id()}
+    )
+    rows = materialize(rows, "simhash-rows")
+    prints = rows.select(F.struct(id_col, "_row").alias("id"), F.col("_print").alias("fingerprint"))
+    surplus = components_of(prints, radius).filter("id != component").select("id._row")
+    return rows.join(materialize(surplus, "simhash-surplus"), "_row", "left_anti").select(*docs.columns)
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every stored document."""
     found = near_duplicates(read_corpus(spark, tables_dir, "documents"))
