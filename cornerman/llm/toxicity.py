@@ -34,8 +34,11 @@ PRIOR = 10.0
 #: Log-odds that a word must exceed to speak for toxicity, and the cost of
 #: each other word within a passage.
 CLEAR, GAP = 1.5, 0.1
+#: A text scores one half where clean documents with as good a passage come to
+#: this share of the toxic ones.
+FALSE_SHARE = 0.05
 #: The narrowest spread assumed for the best passages of clean texts.
-NARROW = 0.3
+NARROW = 0.1
 
 PASSAGES = "array<struct<first_word: int, n_words: int, score: double>>"
 
@@ -154,12 +157,17 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", most: int = LA
         return pa.array(_best(model, texts))
 
     clean = sample.filter("calibrating and label < 0.5").select(best("text").alias("best"))
-    mean, deviation = clean.filter(F.col("best") > float("-inf")).agg(F.avg("best"), F.stddev("best")).first()
-    if mean is None:
+    deviation, high = (
+        clean.filter(F.col("best") > float("-inf"))
+        .agg(F.stddev("best"), F.percentile_approx("best", 0.99, 10_000))
+        .first()
+    )
+    if high is None:
         return model
-    # Mean and deviation of an extreme-value distribution give its place and spread.
+    # The deviation gives an extreme-value distribution its spread, and the
+    # 99th percentile its place, as the tail is what passages are judged by.
     spread = max(NARROW, (deviation or 0.0) * np.sqrt(6) / np.pi)
-    return model._replace(spread=spread, place=mean - np.euler_gamma * spread)
+    return model._replace(spread=spread, place=high + spread * np.log(-np.log(0.99)))
 
 
 def with_toxicity(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
@@ -168,10 +176,11 @@ def with_toxicity(docs: DataFrame, model: Model, text: str = "text") -> DataFram
     hold. Texts that are null or have no word score 0 and hold none."""
     ship_package(docs.sparkSession)
 
-    def surprise(score: float, n: int) -> float:
-        """Clean documents with as good a passage, for each toxic document."""
+    def likely(score: float, n: int) -> float:
+        """Falls from 1 as more clean documents have as good a passage."""
         reach = (score - model.spread * np.log(n) - model.place) / model.spread
-        return model.odds * -np.expm1(-np.exp(-max(reach, -50.0)))
+        clean = model.odds * -np.expm1(-np.exp(-max(reach, -50.0)))
+        return 0.5 ** (clean / FALSE_SHARE)
 
     @F.arrow_udf(f"struct<score: double, passages: {PASSAGES}>")
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -180,11 +189,11 @@ def with_toxicity(docs: DataFrame, model: Model, text: str = "text") -> DataFram
             scores, passages = np.zeros(len(texts)), [[] for _ in range(len(texts))]
             for row, n, found in _passages(model, texts):
                 if found:
-                    scores[row] = np.exp(-surprise(max(s for _, _, s in found), n))
+                    scores[row] = likely(max(s for _, _, s in found), n)
                     passages[row] = [
                         {"first_word": a, "n_words": b - a + 1, "score": s}
                         for a, b, s in found
-                        if np.exp(-surprise(s, n)) >= 0.5
+                        if likely(s, n) >= 0.5
                     ]
             yield pa.StructArray.from_arrays([pa.array(scores), pa.array(passages, kind)], names=["score", "passages"])
 
