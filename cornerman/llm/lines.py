@@ -142,7 +142,8 @@ def without_repeated_passages(docs: DataFrame, least: int = PASSAGE_WORDS) -> Da
     kept = F.filter(lines, lambda x, i: ~F.exists("_runs", lambda r: i.between(r["first"], r["last"])))
     text = F.when(F.col("_runs").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     gone = F.when(F.col("_runs").isNull(), F.lit(0)).otherwise(F.size(lines) - F.size(kept))
-    return docs.join(found, "_doc", "left").withColumns({"deleted_lines": gone, "text": text}).drop("_doc", "_runs")
+    # The runs grow with the corpus, so they are shuffled at every size.
+    return docs.join(found.hint("merge"), "_doc", "left").withColumns({"deleted_lines": gone, "text": text}).drop("_doc", "_runs")
 
 
 def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
