@@ -54,17 +54,6 @@ def osa(a: str, b: str, cap: int | None = None) -> int:
     return d
 
 
-def levenshtein_py(a: str, b: str) -> int:
-    """Plain Levenshtein distance, a direct dynamic program the tests compare with."""
-    prev = list(range(len(b) + 1))
-    for i, ca in enumerate(a, 1):
-        cur = [i]
-        for j, cb in enumerate(b, 1):
-            cur.append(min(prev[j] + 1, cur[j - 1] + 1, prev[j - 1] + (ca != cb)))
-        prev = cur
-    return prev[-1]
-
-
 @pandas_udf(T.IntegerType())
 def _osa_capped(a: pd.Series, b: pd.Series, cap: pd.Series) -> pd.Series:
     return pd.Series(

@@ -7,8 +7,8 @@ OSA distance 2 always share one, since a substitution or an adjacent swap is
 one deletion on each side and an insertion is one deletion on the other.
 Hash collisions only add candidates, which are checked exactly later.
 
-Strings of one length are hashed together as a 2-D array of code points, so
-the work per batch is a handful of numpy operations.
+Strings of one length are hashed together as a 2-D array of code points, a
+block of signatures at a time, so memory stays flat for strings of any length.
 """
 
 from __future__ import annotations
@@ -20,56 +20,58 @@ import numpy as np
 import pyarrow as pa
 
 _BASE = np.uint64(0x100000001B3)
-_MAX_LEN = 4096
+#: Signatures hashed at a time.
+BLOCK = 1 << 20
 
 
 def _powers(n: int) -> np.ndarray:
-    p = np.ones(n + 1, dtype=np.uint64)
-    with np.errstate(over="ignore"):
-        for i in range(1, n + 1):
-            p[i] = p[i - 1] * _BASE
-    return p
-
-
-_POW = _powers(_MAX_LEN + 2)
+    p = np.full(n + 1, _BASE)
+    p[0] = 1
+    return np.multiply.accumulate(p)
 
 
 def _codes(strings: list[str], length: int) -> np.ndarray:
-    buf = "".join(strings).encode("utf-32-le")
+    buf = "".join(strings).encode("utf-32-le", "surrogatepass")
     arr = np.frombuffer(buf, dtype=np.uint32).astype(np.uint64)
     # +1 keeps code point 0 distinct from an absent character.
     return arr.reshape(len(strings), length) + np.uint64(1)
 
 
-def variant_hashes(strings: list[str], length: int, depth: int) -> np.ndarray:
-    """(n, m) array of signatures for ``n`` strings of one ``length``."""
+def _deleted_pairs(length: int, most: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All position pairs ``i < j``, about ``most`` at a time."""
+    step = max(1, most // max(1, length))
+    for low in range(0, length - 1, step):
+        i = np.arange(low, min(low + step, length - 1))
+        n = length - 1 - i
+        first = np.repeat(i, n)
+        yield first, np.arange(len(first)) - np.repeat(np.cumsum(n) - n, n) + first + 1
+
+
+def variant_hashes(strings: list[str], length: int, depth: int) -> Iterator[np.ndarray]:
+    """Signatures of ``strings`` of one ``length``, a row for each string, in
+    blocks of columns."""
     n, L = len(strings), length
     c = _codes(strings, L) if L else np.zeros((n, 0), dtype=np.uint64)
-    with np.errstate(over="ignore"):
-        P = np.zeros((n, L + 1), dtype=np.uint64)
-        for k in range(L):
-            P[:, k + 1] = P[:, k] * _BASE + c[:, k]
-        full = P[:, L]
-
-        def sub(a, b):
-            # hash of s[a:b] for index arrays a, b (same shape)
-            return P[:, b] - P[:, a] * _POW[b - a]
-
-        outs = [full[:, None]]
-        if depth >= 1 and L >= 1:
-            i = np.arange(L)
-            h1 = P[:, i] * _POW[L - 1 - i] + sub(i + 1, np.full_like(i, L))
-            outs.append(h1)
-        if depth >= 2 and L >= 2:
-            I, J = np.triu_indices(L, 1)
-            endL = np.full_like(I, L)
-            h2 = (
-                P[:, I] * _POW[L - 2 - I]
-                + sub(I + 1, J) * _POW[L - 1 - J]
-                + sub(J + 1, endL)
+    power = _powers(L + 1)
+    P = np.zeros((n, L + 1), dtype=np.uint64)
+    for k in range(L):
+        P[:, k + 1] = P[:, k] * _BASE + c[:, k]
+
+    def sub(a, b):
+        # hash of s[a:b] for index arrays a, b (same shape)
+        return P[:, b] - P[:, a] * power[b - a]
+
+    yield P[:, L:]
+    if depth >= 1 and L >= 1:
+        i = np.arange(L)
+        yield P[:, i] * power[L - 1 - i] + sub(i + 1, np.full_like(i, L))
+    if depth >= 2 and L >= 2:
+        for i, j in _deleted_pairs(L, BLOCK // n):
+            yield (
+                P[:, i] * power[L - 2 - i]
+                + sub(i + 1, j) * power[L - 1 - j]
+                + sub(j + 1, np.full_like(j, L))
             )
-            outs.append(h2)
-        return np.concatenate(outs, axis=1)
 
 
 def signature_batches(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
@@ -79,13 +81,15 @@ def signature_batches(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator
         strs = batch.column("s").to_pylist()
         groups: dict[int, list[int]] = defaultdict(list)
         for idx, s in enumerate(strs):
-            if s is not None and len(s) <= _MAX_LEN:
+            if s is not None:
                 groups[len(s)].append(idx)
         for length, idxs in groups.items():
-            h = variant_hashes([strs[i] for i in idxs], length, depth)
-            k = np.asarray([kids[i] for i in idxs], dtype=np.int64)
-            m = h.shape[1]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(k, m)), pa.array(h.reshape(-1).view(np.int64))],
-                names=["kid", "sig"],
-            )
+            together = max(1, BLOCK // (1 + length * length))
+            for at in range(0, len(idxs), together):
+                part = idxs[at : at + together]
+                k = np.asarray([kids[i] for i in part], dtype=np.int64)
+                for h in variant_hashes([strs[i] for i in part], length, depth):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.repeat(k, h.shape[1])), pa.array(h.reshape(-1).view(np.int64))],
+                        names=["kid", "sig"],
+                    )

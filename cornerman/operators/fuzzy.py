@@ -84,12 +84,12 @@ def matching_key_pairs(
     rsig = _signatures(rk, "r", max_dist).withColumnRenamed("kid", "rkid")
     # The signature tables grow with the data (hundreds of rows per key)
     # while the planner sizes them from their input, so the join is pinned
-    # to a shuffle on the signature instead of a broadcast.
+    # to a sort-merge join, which can spill, instead of a broadcast.
     # Equal keys share every one of their signatures, so they are matched by
     # a plain equi-join on the key id and left out of the signature join,
     # which then only yields pairs of different keys.
     near = (
-        lsig.join(rsig.hint("shuffle_hash"), "sig")
+        lsig.join(rsig.hint("merge"), "sig")
         .filter(F.col("lkid") != F.col("rkid"))
         .select("lkid", "rkid")
         .distinct()

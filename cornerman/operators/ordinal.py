@@ -174,18 +174,44 @@ def rank_within(
 ) -> DataFrame:
     """0-based ``row_number() - 1`` within each ``by`` group, in ``order``.
 
-    The rank is the global ordinal minus the group's first ordinal; the
-    group minimum is a partially aggregated ``min``, so a group holding most
-    of the rows never lands in one task. With no ``by`` it is the global
-    ordinal itself.
+    The rank is the global ordinal minus the group's first ordinal. Rows are
+    already sorted by group, so that first ordinal is carried down within each
+    partition, and a group that began in an earlier partition takes it from a
+    broadcast table with one row per partition: a group holding most of the
+    rows stays spread. With no ``by`` it is the global ordinal itself.
     """
-    ranked = global_ordinal(df, [*[F.col(b) for b in by], *order], "_o", num_partitions)
+    ranked = global_ordinal(
+        df, [*[F.col(b) for b in by], *order], "_o", num_partitions, keep_partition=bool(by)
+    )
     if not by:
         return ranked.withColumnRenamed("_o", name)
-    keys = [f"_k{i}" for i in range(len(by))]
-    firsts = ranked.groupBy(*[F.col(b).alias(k) for b, k in zip(by, keys)]).agg(
-        F.min("_o").alias("_o0")
+    w = Window.partitionBy(PID).orderBy("_o")
+    ranked = ranked.withColumn("_rank_g", F.struct(*[F.col(b) for b in by]))
+    ranked = ranked.withColumn("_rank_new", F.when(~F.lag("_rank_g").over(w).eqNullSafe(F.col("_rank_g")), F.col("_o")))
+    edges = ranked.groupBy(PID).agg(
+        F.min_by("_rank_g", "_o").alias("_rank_head"),
+        F.max_by("_rank_g", "_o").alias("_rank_tail"),
+        F.min("_o").alias("_rank_from"),
+        F.max("_rank_new").alias("_rank_last"),
+    )
+    parts = Window.orderBy(PID)
+    continues = F.coalesce(F.lag("_rank_tail").over(parts).eqNullSafe(F.col("_rank_head")), F.lit(False))
+    edges = edges.withColumn("_rank_continues", continues & (F.col("_rank_from") > 0))
+    # Where the partition's last group began, if it began there.
+    began = F.when(F.col("_rank_last") > F.col("_rank_from"), F.col("_rank_last")).when(~F.col("_rank_continues"), F.col("_rank_from"))
+    edges = edges.withColumn("_rank_began", began).select(
+        PID,
+        F.when(
+            F.col("_rank_continues"),
+            F.last("_rank_began", ignorenulls=True).over(parts.rowsBetween(Window.unboundedPreceding, -1)),
+        )
+        .otherwise(F.col("_rank_from"))
+        .alias("_rank_first"),
+        "_rank_from",
+    )
+    start = F.max("_rank_new").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    out = ranked.withColumn("_rank_start", start).join(F.broadcast(edges), PID)
+    first = F.when(F.col("_rank_start") > F.col("_rank_from"), F.col("_rank_start")).otherwise(F.col("_rank_first"))
+    return out.withColumn(name, F.col("_o") - first).drop(
+        "_o", "_rank_g", "_rank_new", "_rank_start", "_rank_first", "_rank_from", PID
     )
-    cond = [F.col(b).eqNullSafe(F.col(k)) for b, k in zip(by, keys)]
-    out = ranked.join(firsts, cond, "inner").withColumn(name, F.col("_o") - F.col("_o0"))
-    return out.drop("_o", "_o0", *keys)

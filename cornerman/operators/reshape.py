@@ -32,36 +32,3 @@ def to_long(
     """Columns to (name, value) rows, nulls kept (``DataFrame.unpivot``)."""
     casted = df.select(*ids, *[F.col(c).cast(cast).alias(c) for c in cols])
     return casted.unpivot(list(ids), list(cols), name, value)
-
-
-def pair_rows(
-    df: DataFrame, key: Sequence[str], side: str, cols: Sequence[str], suffixes=("_a", "_b")
-) -> DataFrame:
-    """A key's side-1 and side-2 rows to one row with suffixed columns.
-
-    Partial aggregation runs before the shuffle, so a hot key costs no more
-    than its two rows per partition.
-    """
-    aggs = []
-    for c in cols:
-        aggs.append(F.max(F.when(F.col(side) == 1, F.col(c))).alias(c + suffixes[0]))
-        aggs.append(F.max(F.when(F.col(side) == 2, F.col(c))).alias(c + suffixes[1]))
-    return df.groupBy(*key).agg(*aggs)
-
-
-def fold_row_groups(
-    df: DataFrame, key: Sequence[str], pos: str, roles: Sequence[str], value: str
-) -> DataFrame:
-    """Each run of ``len(roles)`` consecutive rows (by ``pos``) to one record.
-
-    Row ``pos`` goes to group ``pos // len(roles)`` and role
-    ``roles[pos % len(roles)]``.
-    """
-    k = len(roles)
-    grouped = df.withColumn("_grp", F.floor(F.col(pos) / k)).withColumn(
-        "_role", F.col(pos) % k
-    )
-    aggs = [
-        F.max(F.when(F.col("_role") == i, F.col(value))).alias(r) for i, r in enumerate(roles)
-    ]
-    return grouped.groupBy(*key, "_grp").agg(*aggs)

@@ -62,7 +62,18 @@ def fight_keys(history: DataFrame) -> DataFrame:
 
 def clean_bouts(history: DataFrame) -> DataFrame:
     """Type and normalise every bout_history row (repeats stay)."""
-    keyed = with_fight_pk(history)
+    return _typed(with_fight_pk(history))
+
+
+def unkeyed_bouts(history: DataFrame) -> DataFrame:
+    """``clean_bouts`` with a null ``fight_pk``, for results that do not need
+    the key: one scan of the columns they use, without sorting the history."""
+    return _typed(
+        history.withColumns({"_date": C.long_date("date"), "fight_pk": F.lit(None).cast("long")})
+    )
+
+
+def _typed(keyed: DataFrame) -> DataFrame:
     cols: list[Column] = [F.col("_date").alias("date"), F.col("fight_pk")]
     for s in (1, 2):
         p = f"fighter_{s}_"

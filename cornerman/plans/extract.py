@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cornerman.functions import columns as C
-from cornerman.operators.ordinal import rank_within
+from cornerman.operators.ordinal import materialize, rank_within
 from cornerman.operators.relational import unseen
 from cornerman.sources.html import parse_pages
 from cornerman.sources.schemas import INDEX_URL, ODDS_SEARCH_PREFIX, SIDE_STAT_COLUMNS
@@ -212,8 +212,10 @@ def outcome_columns() -> list[Column]:
 def _prepared(parsed: DataFrame) -> DataFrame:
     """Pull the pieces each bout job needs out of the parsed arrays once, so
     the many output columns do not repeat the array lookups."""
-    totals = F.get(F.filter(_table(1).getField("rows"), lambda r: F.size(r) >= 10), 0)
-    rounds = F.filter(_table(2).getField("rows"), lambda r: F.size(r) >= 10)
+    # Rows are padded with nulls to the table's width; only real cells count.
+    full = lambda r: F.size(F.array_compact(r)) >= 10
+    totals = F.get(F.filter(_table(1).getField("rows"), full), 0)
+    rounds = F.filter(_table(2).getField("rows"), full)
     return parsed.select(
         "url",
         totals.alias("_row"),
@@ -408,5 +410,6 @@ def round_total_mismatches(totals: DataFrame, rounds: DataFrame) -> DataFrame:
 
 
 def round_total_mismatches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    parsed = parse_bout_pages(_crawl(spark, tables_dir))
+    # Stored, so that totals and rounds come from one parse.
+    parsed = materialize(parse_bout_pages(_crawl(spark, tables_dir)), "bout-pages")
     return round_total_mismatches(bout_totals(parsed), round_stats(parsed))

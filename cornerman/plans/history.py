@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cornerman.functions import columns as C
 from cornerman.operators.ordinal import global_ordinal, running_count
-from cornerman.plans.bouts import bout_pairs, clean_bouts, participant_table
+from cornerman.plans.bouts import bout_pairs, clean_bouts, participant_table, unkeyed_bouts
 from cornerman.session import scratch_path
 from cornerman.sources.schemas import BOUT_HISTORY, BOUT_HISTORY_COLUMNS
 from cornerman.sources.tables import read_csv_table, read_table, write_csv_table
@@ -261,8 +261,12 @@ def _participants(spark, tables_dir):
     return participant_table(clean_bouts(read_table(spark, tables_dir, "bout_history")))
 
 
+def _unkeyed(spark, tables_dir):
+    return unkeyed_bouts(read_table(spark, tables_dir, "bout_history"))
+
+
 def fighter_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fighter_records(_participants(spark, tables_dir))
+    return fighter_records(participant_table(_unkeyed(spark, tables_dir)))
 
 
 def win_streaks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -270,23 +274,23 @@ def win_streaks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rematches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rematches(bout_pairs(clean_bouts(read_table(spark, tables_dir, "bout_history"))))
+    return rematches(bout_pairs(_unkeyed(spark, tables_dir)))
 
 
 def referee_workload_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return referee_workload(clean_bouts(read_table(spark, tables_dir, "bout_history")))
+    return referee_workload(_unkeyed(spark, tables_dir))
 
 
 def method_by_weight_class_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return method_by_weight_class(clean_bouts(read_table(spark, tables_dir, "bout_history")))
+    return method_by_weight_class(_unkeyed(spark, tables_dir))
 
 
 def finish_round_distribution_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return finish_round_distribution(clean_bouts(read_table(spark, tables_dir, "bout_history")))
+    return finish_round_distribution(_unkeyed(spark, tables_dir))
 
 
 def strike_quantiles_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return strike_quantiles_approx(_participants(spark, tables_dir))
+    return strike_quantiles_approx(participant_table(_unkeyed(spark, tables_dir)))
 
 
 def card_bout_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:

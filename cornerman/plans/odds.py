@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cornerman.functions import columns as C
 from cornerman.operators.fuzzy import fuzzy_inner_join, matching_key_pairs
-from cornerman.plans.bouts import bout_pairs_job, clean_bouts_job
+from cornerman.plans.bouts import bout_pairs, bout_pairs_job, clean_bouts_job, unkeyed_bouts
 from cornerman.sources.tables import read_table
 
 ODDS_COLUMNS = ["card", "fighter_a", "fighter_a_odds", "fighter_b", "fighter_b_odds", "date"]
@@ -262,7 +262,8 @@ def bout_odds_closest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unmatched_odds_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return unmatched_odds(clean_odds_job(spark, tables_dir), bout_pairs_job(spark, tables_dir))
+    pairs = bout_pairs(unkeyed_bouts(read_table(spark, tables_dir, "bout_history")))
+    return unmatched_odds(clean_odds_job(spark, tables_dir), pairs)
 
 
 def odds_date_mismatches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -274,14 +275,21 @@ def odds_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return odds_coverage(pairs, bout_odds(pairs, matched))
 
 
+def _priced_bouts(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Clean bouts and their odds, from one keyed copy of the history."""
+    bouts = clean_bouts_job(spark, tables_dir)
+    pairs = bout_pairs(bouts)
+    return bouts, bout_odds(pairs, fuzzy_matchup_pairs(pairs, clean_odds_job(spark, tables_dir)))
+
+
 def odds_calibration_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pairs, matched = _matched(spark, tables_dir)
-    return odds_calibration(bout_odds(pairs, matched), clean_bouts_job(spark, tables_dir))
+    bouts, priced = _priced_bouts(spark, tables_dir)
+    return odds_calibration(priced, bouts)
 
 
 def upset_rate_by_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pairs, matched = _matched(spark, tables_dir)
-    return upset_rate_by_year(bout_odds(pairs, matched), clean_bouts_job(spark, tables_dir))
+    bouts, priced = _priced_bouts(spark, tables_dir)
+    return upset_rate_by_year(priced, bouts)
 
 
 def odds_line_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from cornerman.functions import columns as C
 from cornerman.operators.ordinal import materialize, rank_within
 from cornerman.operators.relational import latest_rows
 from cornerman.plans import extract as X
-from cornerman.plans.bouts import clean_bouts, participant_table
+from cornerman.plans.bouts import participant_table, unkeyed_bouts
 from cornerman.sources.html import parse_pages
 from cornerman.sources.schemas import (
     BOUT_HISTORY_COLUMNS,
@@ -131,32 +131,42 @@ def run_bout_refresh(
     """Refresh the stored history at ``history_path`` (parquet partitioned by
     batch_id) from stored pages; returns the audit row.
 
-    The new batch is written once to its own partition, then counted from
-    what was written. When no card is unseen nothing is written to the
-    history; the audit row is appended either way. A rerun finds the cards
-    already stored and adds nothing.
+    Rejects and the audit row are kept for every run, in a partition ``run``
+    named after the batch (or, when no card is unseen, after the time). The
+    history comes last: a run that stops before it leaves the batch unseen,
+    so the next run takes the same batch number and writes the same
+    partitions again. A run after a complete one adds no bout.
     """
-    history = spark.read.parquet(history_path)
-    result = refresh_bouts(crawl, history)
-    new_batch = result.rows.select("batch_id").distinct().collect()
-    if new_batch:
+    ts = run_ts or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    result = refresh_bouts(crawl, spark.read.parquet(history_path))
+    rows = materialize(result.rows, "refresh-rows")
+    batch = rows.agg(F.max("batch_id")).first()[0]
+    run = f"empty-{ts:%Y%m%dT%H%M%S%f}" if batch is None else f"batch-{batch}"
+    write_run(result.rejects, rejects_path, run)
+    audit = materialize(audit_row(spark, result, rows, ts), "refresh-audit")
+    write_run(audit, audit_path, run)
+    if batch is not None:
         (
-            result.rows.write.mode("overwrite")
+            rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
             .parquet(history_path)
         )
-        stored = spark.read.parquet(history_path).filter(
-            F.col("batch_id") == new_batch[0]["batch_id"]
-        )
-    else:
-        stored = result.rows.limit(0)
-    result.rejects.write.mode("overwrite").parquet(rejects_path)
-    audit = audit_row(spark, result, stored, run_ts)
-    audit.write.mode("append").parquet(audit_path)
     return audit
 
 
+def write_run(rows: DataFrame, path: str, run: str) -> None:
+    """Write the rows of one run to their partition of the table at ``path``;
+    repeating a run replaces its own rows and no others."""
+    (
+        rows.withColumn("run", F.lit(run))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("run")
+        .parquet(path)
+    )
+
+
 # Odds pages.
 
 def odds_search_urls(participants: DataFrame) -> DataFrame:
@@ -271,14 +281,42 @@ def refresh_odds(
 ) -> DataFrame:
     """Odds histories for fighters on the latest bout date, merged in."""
     all_rows = history if new_rows is None else history.unionByName(new_rows)
-    participants = participant_table(clean_bouts(all_rows))
-    urls = odds_search_urls(participants)
+    _, _, pages = _latest_fighters_pages(crawl, all_rows)
+    return merge_odds_history(odds_lines, odds_history(_parsed_profiles(pages)))
+
+
+def _latest_fighters_pages(
+    crawl: DataFrame, history: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Search URLs of the latest bout date's fighters, the profile links
+    found there, and the fetches of those profiles."""
+    urls = odds_search_urls(participant_table(unkeyed_bouts(history)))
     links = profile_links(crawl.join(urls.select("url"), "url", "left_semi"))
-    profile_pages = crawl.join(
-        links.select(F.col("profile_url").alias("url")).distinct(), "url", "left_semi"
-    )
-    lines = odds_history(_parsed_profiles(profile_pages))
-    return merge_odds_history(odds_lines, lines)
+    wanted = links.select(F.col("profile_url").alias("url")).distinct()
+    return urls, links, crawl.join(wanted, "url", "left_semi")
+
+
+def run_odds_refresh(
+    spark: SparkSession, crawl: DataFrame, history: DataFrame, odds_root: str, failures_path: str, run: str
+) -> DataFrame:
+    """Merge new odds into the versioned history under ``odds_root``, and
+    record under ``run`` what failed: fighters without a profile link
+    (``no_profile``), and profiles that gave nothing, with the reason.
+
+    Returns the failures. A rerun writes a version with the same rows.
+    """
+    urls, links, pages = _latest_fighters_pages(crawl, history)
+    lines = odds_history(_parsed_profiles(pages))
+    unlinked = urls.join(links.select("fighter"), "fighter", "left_anti")
+    failures = unlinked.select("fighter", "url", F.lit("no_profile").alias("reason"))
+    owners = links.select("fighter", F.col("profile_url").alias("url")).distinct()
+    fetched = crawl.select("url").distinct()
+    missing = owners.join(fetched, "url", "left_anti").withColumn("reason", F.lit("not_fetched"))
+    bad = odds_page_rejects(pages).join(owners, "url")
+    failures = materialize(failures.unionByName(missing).unionByName(bad), "odds-failures")
+    write_run(failures, failures_path, run)
+    write_odds_history_version(merge_odds_history(read_odds_history(spark, odds_root), lines), odds_root)
+    return failures
 
 
 # (spark, tables_dir) forms.
@@ -296,7 +334,7 @@ def refresh_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def odds_search_urls_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     history = read_table(spark, tables_dir, "bout_history")
-    return odds_search_urls(participant_table(clean_bouts(history)))
+    return odds_search_urls(participant_table(unkeyed_bouts(history)))
 
 
 def profile_links_job(spark: SparkSession, tables_dir: str) -> DataFrame:

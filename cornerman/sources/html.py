@@ -18,7 +18,6 @@ import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,6 +48,9 @@ IMPLIED = {
 }
 
 
+TABLE_PARTS = {"table", "thead", "tbody", "tfoot", "tr", "td", "th"}
+
+
 class Node:
     __slots__ = ("tag", "attrs", "children", "parent")
 
@@ -118,10 +120,8 @@ class _TreeBuilder(HTMLParser):
             self.stack.pop()
 
     def handle_endtag(self, tag):
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i].tag == tag:
-                del self.stack[i:]
-                return
+        # A stray end tag in a cell must not close what holds the table.
+        self._close_until({tag}, set() if tag in TABLE_PARTS else {"td", "th", "table"} - {tag})
 
     def handle_data(self, data):
         self.stack[-1].children.append(data)
@@ -280,7 +280,3 @@ def parse_pages(
     n = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     spread = pages.select(*keep, "html").repartition(n, F.xxhash64(*[F.col(k) for k in keep]))
     return spread.mapInPandas(fn, schema)
-
-
-def records_frame(records: list[dict]) -> pd.DataFrame:
-    return pd.DataFrame.from_records(records)

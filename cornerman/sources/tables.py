@@ -64,6 +64,8 @@ def read_csv_table(spark: SparkSession, path: str, schema) -> DataFrame:
         .option("multiLine", True)
         .option("mode", "FAILFAST")
         .option("emptyValue", "")
+        # No field holds this character, so a quoted empty field stays a text.
+        .option("nullValue", "\u0000")
         .option("encoding", "UTF-8")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

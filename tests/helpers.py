@@ -55,3 +55,14 @@ def bout(fights, date, f1, f2, batch=0, card=0, pos=0, res="W", **stats) -> dict
     }
     row.update(stats)
     return row
+
+
+def levenshtein_py(a: str, b: str) -> int:
+    """Plain Levenshtein distance, a direct dynamic program the tests compare with."""
+    prev = list(range(len(b) + 1))
+    for i, ca in enumerate(a, 1):
+        cur = [i]
+        for j, cb in enumerate(b, 1):
+            cur.append(min(prev[j] + 1, cur[j - 1] + 1, prev[j - 1] + (ca != cb)))
+        prev = cur
+    return prev[-1]

@@ -3,16 +3,17 @@ against an all-pairs comparison."""
 
 import random
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cornerman.functions.distance import levenshtein_py, osa
+from cornerman.functions.distance import osa
 from cornerman.functions.signatures import variant_hashes
-from cornerman.operators.fuzzy import matching_key_pairs
+from cornerman.operators.fuzzy import fuzzy_left_join, matching_key_pairs
 from cornerman.plans import odds
 
-from helpers import bag
+from helpers import bag, levenshtein_py
 
 
 def test_osa_worked_examples():
@@ -30,8 +31,8 @@ def test_osa_worked_examples():
 @given(st.text("abé ", max_size=8), st.text("abé ", max_size=8))
 def test_close_strings_share_a_signature(a, b):
     if osa(a, b) <= 2:
-        sa = set(variant_hashes([a], len(a), 2)[0].tolist())
-        sb = set(variant_hashes([b], len(b), 2)[0].tolist())
+        sa = set(np.hstack(list(variant_hashes([a], len(a), 2)))[0].tolist())
+        sb = set(np.hstack(list(variant_hashes([b], len(b), 2)))[0].tolist())
         assert sa & sb
 
 
@@ -141,3 +142,21 @@ def test_no_all_pairs_plan(spark):
     pairs, lines = _pairs_and_odds(spark)
     plan = odds.fuzzy_matchup_pairs(pairs, lines)._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoopJoin" not in plan and "Cartesian" not in plan
+
+
+def test_long_strings_match(spark):
+    """Strings of any length are compared, not only copies."""
+    rng = random.Random(1)
+    long = "".join(rng.choice("abcdefgh ") for _ in range(4100))
+    other = long[:2000] + "x" + long[2001:]
+    left = spark.createDataFrame([(long,)], "l string")
+    right = spark.createDataFrame([(other,), (other[::-1],)], "r string")
+    found = matching_key_pairs(left, right, max_dist=1, method="lv").collect()
+    assert [(r.r == other, r.distance) for r in found] == [(True, 1)]
+
+
+def test_left_join_keeps_rows_without_a_match(spark):
+    left = spark.createDataFrame([(1, "Ana Reyes"), (2, "Nobody"), (3, None)], "i int, a string")
+    right = spark.createDataFrame([("Ana Reyse", 10)], "b string, j int")
+    found = {(r.i, r.j) for r in fuzzy_left_join(left, right, "a", "b").collect()}
+    assert found == {(1, 10), (2, None), (3, None)}

@@ -5,7 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cornerman.operators.ordinal import global_ordinal, ordered_lags, running_count
+from cornerman.operators.ordinal import global_ordinal, ordered_lags, rank_within, running_count
 
 from helpers import bag
 
@@ -59,3 +59,14 @@ def test_running_count(spark):
     for r in by_id:
         total += 1 if (r["v"] is not None and r["v"] > 25) else 0
         assert r["c"] == total
+
+
+def test_rank_within_matches_window(spark):
+    """Groups of one row up to most of the table, over many partitions."""
+    rows = [(g, i) for g, n in ((None, 5), ("a", 1), ("b", 400), ("c", 2), ("d", 60)) for i in range(n)]
+    df = spark.createDataFrame(rows, "g string, i int").repartition(5)
+    found = rank_within(df, ["g"], [F.col("i")], "r", num_partitions=16)
+    assert "_g" not in found.columns and found.count() == len(rows)
+    assert found.filter("r != i").count() == 0
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(g#" not in plan

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from cornerman.plans import extract, refresh
 from cornerman.sources.html import parse_html, select, table_rows
 from cornerman.sources.schemas import BOUT_HISTORY_COLUMNS
+from cornerman.plans import extract as X
 from cornerman.streaming.refresh_stream import run_refresh_stream
 
 import pages as P
@@ -113,9 +114,34 @@ def test_stream_equals_batch(spark, scratch):
         pdf.to_parquet(os.path.join(landing, f"part{i:03d}.parquet"), coerce_timestamps="us")
     base = _stored_history(spark)
     added = run_refresh_stream(
-        spark, landing, base, os.path.join(scratch, "state"), file_glob="*.parquet"
+        spark, landing, base, os.path.join(scratch, "state"), file_glob="*.parquet", input_closed=True
     )
     batch = refresh.refresh_bouts(P.crawl_table(spark, fetches), base).rows
     cols = [c for c in BOUT_HISTORY_COLUMNS if c not in ("batch_id", "card_pos")]
     assert sorted(map(tuple, added.select(cols).collect())) == sorted(map(tuple, batch.select(cols).collect()))
     assert added.agg(F.min("batch_id")).collect()[0][0] > 3
+
+
+def test_rejects_and_audit_rows_of_every_run_stay(spark, scratch):
+    crawl = P.crawl_table(spark, P.refresh_fetches())
+    hist, rejects, audit = (os.path.join(scratch, x) for x in ("history", "rejects", "audit"))
+    _stored_history(spark).write.partitionBy("batch_id").parquet(hist)
+    unstored = os.path.join(scratch, "copy")
+    _stored_history(spark).write.partitionBy("batch_id").parquet(unstored)
+    # A run that stopped before it stored its batch is repeated under the same number.
+    refresh.run_bout_refresh(spark, crawl, unstored, rejects, audit)
+    refresh.run_bout_refresh(spark, crawl, hist, rejects, audit)
+    refresh.run_bout_refresh(spark, crawl, hist, rejects, audit)
+    assert [(r.bout_url, r.run) for r in spark.read.parquet(rejects).collect()] == [(P.BOUT_Y, "batch-4")]
+    assert sorted(r.n_stored for r in spark.read.parquet(audit).collect()) == [0, 1]
+
+
+def test_padding_is_no_cell_and_stray_end_tags_close_nothing(spark):
+    header = "<tr>" + "<th>h</th>" * 10 + "</tr>"
+    empty = f"<table>{header}<tr><td>No data yet</td></tr></table>"
+    crawl = P.crawl_table(spark, [(1, P.BOUT_X, 0, 200, empty)])
+    assert X.bout_totals(X.parse_bout_pages(crawl)).count() == 0
+    stray = "<div><table><tr><td>a</div></td><td>b</span></td></tr><tr><td>c</td><td>d</td></tr></table></div>"
+    crawl = P.crawl_table(spark, [(1, P.BOUT_X, 0, 200, stray)])
+    rows = X.page_table_rows(X.latest_pages(crawl)).orderBy("row_no").collect()
+    assert [r.cells for r in rows] == [["a", "b"], ["c", "d"]]
