@@ -1,24 +1,37 @@
 """Deleting passages that an earlier document, or the same one, already has.
 
-Documents are compared as sequences of line hashes. Winnowing picks the lines
-that stand for a document: in every shortest run of lines with at least
-``PASSAGE_WORDS`` words, the line that comes first in an order fixed by
-content alone (longest, then smallest hash). Two copies of a passage that
-long therefore pick the same line. Each picked line is matched to its
-earliest place in the corpus, the match is extended line by line in both
-directions, and the later of the two runs is deleted if it is long enough.
-Everything is DataFrame functions; only hashes move until the final join.
+Texts are cut into short lines, at line breaks and after punctuation, so that
+a passage is found wherever it stands in a paragraph. Documents are compared
+as sequences of line hashes. Winnowing picks the lines that stand for a
+document: of every few lines in a row, the one that comes first in an order
+fixed by content alone (longest, then greatest hash). Two copies of a run of
+lines with at least ``PASSAGE_WORDS`` words therefore pick the same line. Each
+picked line is matched to its last place in the same text or, failing that,
+to its earliest place in the corpus; the match is extended line by line in
+both directions, and the later of the two runs is deleted if it is long
+enough. Everything is DataFrame functions; only hashes move until the final
+join.
 """
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cornerman.llm.tables import read_corpus
 from cornerman.operators.ordinal import materialize
 
-PASSAGE_WORDS = 50
+#: Words in whole lines that make a passage. The lines that a passage of over
+#: 50 words shares with its surroundings rarely leave it with fewer.
+PASSAGE_WORDS = 30
+#: Lines in a row of which winnowing picks one.
+WINDOW = 4
+
+#: Before a word that follows a line break, or punctuation and white space.
+_CUT = r"(?=\S)(?<=\s)(?<=[.,;:!?\n]\s{0,9})"
+_BLANK = " \t\r\n"
 
 
 def _let(value: Column, body) -> Column:
@@ -26,65 +39,83 @@ def _let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def line_hashes(text: Column) -> Column:
-    """The lines with text as ``(no, hash, words)``, ``no`` counting all lines."""
-    words = lambda x: F.length(x) - F.length(F.replace(x, F.lit(" "), F.lit(""))) + 1
-    lines = F.transform(
-        F.split(text, "\n", -1),
-        lambda x, no: F.when(
-            F.length(F.trim(x)) > 0,
-            F.struct(no.alias("no"), F.xxhash64(x).alias("hash"), words(x).alias("words")),
+def cut(text: Column | str) -> Column:
+    """The lines of a text, with the white space that follows them."""
+    return F.split(text, _CUT, -1)
+
+
+def line_hashes(text: Column | str) -> Column:
+    """Hashes and word counts of a text's lines, as a struct of two arrays."""
+    words = lambda x: (F.octet_length(x) - F.octet_length(F.replace(x, F.lit(" "), F.lit(""))) + 1).cast("int")
+    return _let(
+        F.transform(cut(text), lambda x: F.btrim(x, F.lit(_BLANK))),
+        lambda lines: F.struct(
+            F.transform(lines, lambda x: F.xxhash64(x)).alias("hash"), F.transform(lines, words).alias("words")
         ),
     )
-    return F.array_compact(lines)
 
 
 def picked_lines(lines: Column, least: int) -> Column:
-    """Positions of the lines that winnowing picks from ``line_hashes``."""
-    rank = lambda x, i: F.struct((-x["words"]).alias("a"), x["hash"].alias("b"), i.alias("i"))
-
-    def first(i: Column, whole: Column) -> Column:
-        """The pick of the shortest long enough run from line ``i``; null if none is."""
-        start = F.struct(F.lit(0).alias("words"), F.lit(None).cast("struct<a: int, b: long, i: int>").alias("best"))
-        # Each line has a word, so no shortest run takes more than ``least`` lines.
-        run = F.transform(F.slice(whole, i + 1, least), lambda x, k: F.struct(x.alias("x"), rank(x, i + k).alias("r")))
-        return F.aggregate(
-            run,
-            start,
-            lambda s, y: F.when(s["words"] >= least, s).otherwise(
-                F.struct((s["words"] + y["x"]["words"]).alias("words"), F.least(s["best"], y["r"]).alias("best"))
+    """Lines that winnowing picks from ``line_hashes``, as ``(print, i, back)``:
+    a fingerprint, the line's position, and how far back the same fingerprint
+    was last picked in this text, if it was.
+
+    A run of ``least`` words has a whole window, or else a line long enough to
+    be picked by itself. A very short line says little, so its fingerprint
+    takes in the lines after it; a run of only such lines has room for them.
+    """
+    alone, tiny = ceil(least / (WINDOW - 1)), ceil(least / (2 * WINDOW - 2))
+    ranks = F.transform(
+        lines["words"], lambda w, i: F.struct(w.alias("words"), F.get(lines["hash"], i).alias("hash"), i.alias("i"))
+    )
+    windows = lambda r: F.transform(
+        r, lambda x, i: F.when(i <= F.size(r) - WINDOW, F.array_max(F.slice(r, i + 1, WINDOW))["i"])
+    )
+    long = lambda r: F.transform(r, lambda x: F.when(x["words"] >= alone, x["i"]))
+    picks = _let(ranks, lambda r: F.array_distinct(F.array_compact(F.concat(windows(r), long(r)))))
+    prints = F.transform(
+        picks,
+        lambda i: F.struct(
+            F.when(F.get(lines["words"], i) >= tiny, F.get(lines["hash"], i))
+            .otherwise(F.xxhash64(F.slice(lines["hash"], i + 1, WINDOW)))
+            .alias("print"),
+            i.alias("i"),
+        ),
+    )
+
+    def linked(s: Column) -> Column:
+        before = lambda k: F.get(s, k - 1)
+        return F.transform(
+            s,
+            lambda x, k: F.struct(
+                x["print"].alias("print"),
+                x["i"].alias("i"),
+                F.when(before(k)["print"] == x["print"], x["i"] - before(k)["i"]).alias("back"),
             ),
-            lambda s: F.when(s["words"] >= least, s["best"]["i"]),
         )
 
-    picks = lambda whole: F.transform(
-        whole, lambda x, i: F.when(x["words"] >= least, i).otherwise(first(i, whole))
-    )
-    return F.array_distinct(F.array_compact(_let(lines, picks)))
+    return _let(F.sort_array(prints), linked)
 
 
 def _repeated_runs(own: Column, source: Column, shift: Column, least: int) -> Column:
     """Runs of lines of ``own`` that equal those of ``source`` ``shift`` lines
-    earlier, with at least ``least`` words, as first and last line number."""
-    at = lambda i: F.when(i >= shift, F.get(source, i - shift)["hash"])
+    earlier, with at least ``least`` words, as first and last position."""
+    n = F.size(own["hash"])
     differing = F.filter(
-        F.sequence(F.lit(0), F.size(own) - 1), lambda i: ~F.coalesce(F.get(own, i)["hash"] == at(i), F.lit(False))
+        F.sequence(F.lit(0), n - 1),
+        lambda i: ~F.coalesce(F.get(own["hash"], i) == F.get(source["hash"], i - shift), F.lit(False)),
     )
 
     def between(breaks: Column) -> Column:
         runs = F.transform(
-            breaks, lambda b, k: F.struct((b + 1).alias("a"), (F.get(breaks, k + 1) - 1).alias("b"))
+            breaks, lambda b, k: F.struct((b + 1).alias("first"), (F.get(breaks, k + 1) - 1).alias("last"))
         )
         size = lambda r: F.aggregate(
-            F.slice(own, r["a"] + 1, r["b"] - r["a"] + 1), F.lit(0), lambda n, x: n + x["words"]
-        )
-        kept = F.filter(runs, lambda r: F.when(r["b"] >= r["a"], size(r) >= least).otherwise(F.lit(False)))
-        return F.transform(
-            kept,
-            lambda r: F.struct(F.get(own, r["a"])["no"].alias("first"), F.get(own, r["b"])["no"].alias("last")),
+            F.slice(own["words"], r["first"] + 1, r["last"] - r["first"] + 1), F.lit(0), lambda n, x: n + x
         )
+        return F.filter(runs, lambda r: F.when(r["last"] >= r["first"], size(r) >= least).otherwise(F.lit(False)))
 
-    return _let(F.concat(F.array(F.lit(-1)), differing, F.array(F.size(own))), between)
+    return _let(F.concat(F.array(F.lit(-1)), differing, F.array(n)), between)
 
 
 def repeated_passages(docs: DataFrame, least: int = PASSAGE_WORDS) -> DataFrame:
@@ -93,20 +124,24 @@ def repeated_passages(docs: DataFrame, least: int = PASSAGE_WORDS) -> DataFrame:
     ``doc`` is any orderable key; of two equal passages, the one with the
     smaller key, or further up in the same text, is the original.
     """
+    hashed = docs.filter(F.length("text") > 0).select("doc", line_hashes("text").alias("lines"))
+    picked = hashed.select("doc", "lines", picked_lines(F.col("lines"), least).alias("picked"))
     lines = materialize(
-        docs.filter(F.length("text") > 0)
-        .select("doc", line_hashes(F.col("text")).alias("lines"))
-        .dropDuplicates(["doc"]),
+        picked.select(
+            "doc",
+            "lines",
+            F.filter("picked", lambda p: p["back"].isNull()).alias("firsts"),
+            F.array_distinct(F.array_compact(F.col("picked.back"))).alias("backs"),
+        ).dropDuplicates(["doc"]),
         "line-hashes",
     )
-    places = lines.select("doc", "lines", F.explode(picked_lines(F.col("lines"), least)).alias("i")).select(
-        F.get("lines", F.col("i"))["hash"].alias("hash"), F.struct("doc", "i").alias("place")
+    places = lines.select("doc", F.explode("firsts").alias("p")).select(
+        F.col("p.print").alias("print"), F.struct("doc", F.col("p.i").alias("i")).alias("place")
     )
-    places = materialize(places, "picked-lines")
-    # Only hashes that occur again are joined; partial sums keep a hot one cheap.
-    firsts = places.groupBy("hash").agg(F.min("place").alias("source"), F.count(F.lit(1)).alias("n"))
+    # Only fingerprints that occur again are joined; partial sums keep a hot one cheap.
+    firsts = places.groupBy("print").agg(F.min("place").alias("source"), F.count(F.lit(1)).alias("n"))
     matches = (
-        places.join(firsts.filter("n > 1"), "hash")
+        places.join(firsts.filter("n > 1"), "print")
         .filter("place > source")
         .select(
             F.col("place.doc").alias("doc"),
@@ -115,12 +150,21 @@ def repeated_passages(docs: DataFrame, least: int = PASSAGE_WORDS) -> DataFrame:
         )
         .distinct()
     )
+    own = lines.select("doc", "lines")
     sources = lines.select(F.col("doc").alias("source"), F.col("lines").alias("source_lines"))
-    runs = _repeated_runs(F.col("lines"), F.col("source_lines"), F.col("shift"), least)
+    across = (
+        matches.join(sources.hint("merge"), "source")
+        .join(own.hint("merge"), "doc")
+        .select("doc", _repeated_runs(F.col("lines"), F.col("source_lines"), F.col("shift"), least).alias("runs"))
+    )
+    within = lines.filter(F.size("backs") > 0).select(
+        "doc",
+        F.flatten(
+            F.transform("backs", lambda b: _repeated_runs(F.col("lines"), F.col("lines"), b, least))
+        ).alias("runs"),
+    )
     return (
-        matches.join(sources, "source")
-        .join(lines, "doc")
-        .select("doc", runs.alias("runs"))
+        across.unionByName(within)
         .filter(F.size("runs") > 0)
         .groupBy("doc")
         .agg(F.array_distinct(F.flatten(F.collect_list("runs"))).alias("runs"))
@@ -128,8 +172,9 @@ def repeated_passages(docs: DataFrame, least: int = PASSAGE_WORDS) -> DataFrame:
 
 
 def without_repeated_passages(docs: DataFrame, least: int = PASSAGE_WORDS) -> DataFrame:
-    """``docs`` with later copies of passages of ``least`` words or more
-    deleted from ``text``, and ``deleted_lines`` counting the lines gone.
+    """``docs`` with later copies of passages deleted from ``text``, and
+    ``deleted_lines`` counting the lines gone. A passage is a run of whole
+    lines, as ``cut`` makes them, with ``least`` words or more.
 
     Every row stays, a full copy of an earlier one with an empty text. A null
     text stays null. Documents are ordered by ``doc_id``, null first; rows
@@ -138,12 +183,26 @@ def without_repeated_passages(docs: DataFrame, least: int = PASSAGE_WORDS) -> Da
     docs = docs.drop("deleted_lines").withColumn("_doc", F.struct("doc_id", F.xxhash64("text").alias("text_key")))
     found = materialize(repeated_passages(docs.select(F.col("_doc").alias("doc"), "text"), least), "repeated")
     found = found.withColumnsRenamed({"doc": "_doc", "runs": "_runs"})
-    lines = F.split("text", "\n", -1)
-    kept = F.filter(lines, lambda x, i: ~F.exists("_runs", lambda r: i.between(r["first"], r["last"])))
-    text = F.when(F.col("_runs").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    gone = F.when(F.col("_runs").isNull(), F.lit(0)).otherwise(F.size(lines) - F.size(kept))
+
+    def rest(lines: Column) -> Column:
+        kept = F.filter(lines, lambda x, i: ~F.exists("_runs", lambda r: i.between(r["first"], r["last"])))
+        text = F.array_join(kept, "")
+        # White space before a deleted end goes too.
+        cut_short = F.exists("_runs", lambda r: r["last"] == F.size(lines) - 1)
+        return F.struct(
+            F.when(cut_short, F.rtrim(text, F.lit(_BLANK))).otherwise(text).alias("text"),
+            (F.size(lines) - F.size(kept)).alias("gone"),
+        )
+
     # The runs grow with the corpus, so they are shuffled at every size.
-    return docs.join(found.hint("merge"), "_doc", "left").withColumns({"deleted_lines": gone, "text": text}).drop("_doc", "_runs")
+    joined = docs.join(found.hint("merge"), "_doc", "left")
+    joined = joined.withColumn("_rest", F.when(F.col("_runs").isNotNull(), _let(cut("text"), rest)))
+    return joined.withColumns(
+        {
+            "deleted_lines": F.coalesce("_rest.gone", F.lit(0)),
+            "text": F.when(F.col("_runs").isNull(), F.col("text")).otherwise(F.col("_rest.text")),
+        }
+    ).drop("_doc", "_runs", "_rest")
 
 
 def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
