@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from cornerman.session import scratch_path, shuffle_partitions
 
 PID = "_pid"
+#: Rows in a row that one window of ``ordered_lags`` covers.
+CHUNK_ROWS = 4096
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
@@ -90,44 +92,35 @@ def ordered_lags(
     lags: Sequence[int] = (1, 2, 3),
     name_template: str = "{col}_lag{n}",
     num_partitions: int | None = None,
+    chunk_rows: int = CHUNK_ROWS,
 ) -> DataFrame:
     """For each row, the values of ``cols`` on the rows ``n`` places earlier
     within its ``by`` group, in ``order``; null when there is no such row.
 
     Equivalent to ``lag(c, n).over(Window.partitionBy(by).orderBy(order))``
-    but balanced: rows are range-partitioned over ``by + order`` and the
-    window runs per partition. Each partition also receives, as context, the
-    ``max(lags)`` rows that precede it in the global order (a broadcast table
-    of at most ``max(lags) * partitions`` ordinals), and lags that would
-    cross into another group are nulled.
+    but balanced: rows are numbered over ``by + order`` and the window runs
+    over chunks of ``chunk_rows`` rows, many and equal, so every task gets its
+    share. The last ``max(lags)`` rows of a chunk are copied into the next one
+    as context, and lags that would cross into another group are nulled.
     """
     max_lag = max(lags)
-    n = num_partitions
+    size = max(chunk_rows, max_lag)
     keyed = df.withColumn("_grp", F.struct(*[F.col(b) for b in by]))
     ranked = global_ordinal(
-        keyed, [*[F.col(b) for b in by], *order], "_ord", n, keep_partition=True
+        keyed, [*[F.col(b) for b in by], *order], "_ord", num_partitions
     )
-    starts = ranked.groupBy(PID).agg(F.min("_ord").alias("_start"))
-    wanted = starts.select(
-        F.col(PID).alias("_target"),
-        F.explode(F.sequence(F.col("_start") - max_lag, F.col("_start") - 1)).alias("_ord"),
-    ).filter(F.col("_ord") >= 0)
-    context = (
-        ranked.join(F.broadcast(wanted), "_ord", "inner")
-        .withColumn(PID, F.col("_target"))
-        .drop("_target")
-        .withColumn("_ctx", F.lit(True))
+    own = F.floor(F.col("_ord") / size)
+    at_end = F.col("_ord") % size >= size - max_lag
+    both = ranked.withColumn(
+        "_chunk", F.explode(F.when(at_end, F.array(own, own + 1)).otherwise(F.array(own)))
     )
-    body = ranked.withColumn("_ctx", F.lit(False))
-    both = body.unionByName(context)
-    w = Window.partitionBy(PID).orderBy("_ord")
+    w = Window.partitionBy("_chunk").orderBy("_ord")
     exprs = {}
     for k in lags:
         same = F.lag("_grp", k).over(w).eqNullSafe(F.col("_grp"))
         for c in cols:
             exprs[name_template.format(col=c, n=k)] = F.when(same, F.lag(c, k).over(w))
-    out = both.withColumns(exprs).filter(~F.col("_ctx"))
-    return out.drop("_ctx", "_grp", PID, "_ord")
+    return both.withColumns(exprs).filter(F.col("_chunk") == own).drop("_chunk", "_grp", "_ord")
 
 
 def running_count(

@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -41,6 +42,17 @@ def test_ordered_lags_match_window(spark):
     assert bag(got.collect(), cols) == bag(want.collect(), cols)
 
 
+@pytest.mark.parametrize("chunk_rows", [1, 4, 7])
+def test_ordered_lags_across_chunks(spark, chunk_rows):
+    df = spark.createDataFrame(_rows(40), "id int, k string, t int, v int")
+    order = [F.col("t"), F.col("id")]
+    got = ordered_lags(df, ["k"], order, ["v"], (1, 3), num_partitions=3, chunk_rows=chunk_rows)
+    w = Window.partitionBy("k").orderBy(*order)
+    want = df.select("*", *[F.lag("v", n).over(w).alias(f"v_lag{n}") for n in (1, 3)])
+    cols = ["id", "k", "t", "v", "v_lag1", "v_lag3"]
+    assert bag(got.collect(), cols) == bag(want.collect(), cols)
+
+
 def test_ordered_lags_with_tiny_partitions(spark):
     df = spark.createDataFrame(_rows(40), "id int, k string, t int, v int")
     order = [F.col("t"), F.col("id")]
