@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cornerman.functions import columns as C
 from cornerman.operators.ordinal import materialize, rank_within
 from cornerman.operators.relational import unseen
+from cornerman.session import shuffle_partitions
 from cornerman.sources.html import parse_pages
 from cornerman.sources.schemas import INDEX_URL, ODDS_SEARCH_PREFIX, SIDE_STAT_COLUMNS
 from cornerman.sources.tables import read_table
@@ -28,17 +29,23 @@ KINDS = {
 }
 
 
-def latest_pages(crawl: DataFrame, kind: str | None = None) -> DataFrame:
+def latest_pages(crawl: DataFrame, kind: str | None = None, spread: bool = False) -> DataFrame:
     """Each URL's latest status-200 fetch (greatest fetched_at, then
     page_id), all columns. The winner is picked on narrow columns with a
     partially aggregated ``max``; only the winners' bodies are joined back
-    by their unique page_id."""
+    by their unique page_id.
+
+    With ``spread``, for parsing, the pages come evenly dealt over the shuffle
+    partitions (a stored table may be a few large splits). They are dealt by
+    the join's own key, so that no body is shuffled twice."""
     ok = crawl.filter(F.col("status") == 200)
     if kind is not None:
         ok = ok.filter(KINDS[kind](F.col("url")))
     winners = ok.groupBy("url").agg(
         F.max(F.struct("fetched_at", "page_id")).getField("page_id").alias("page_id")
     )
+    if spread:
+        ok = ok.repartition(shuffle_partitions(crawl.sparkSession), "page_id")
     return ok.join(winners.select("page_id"), "page_id", "left_semi").select(
         "page_id", "url", "fetched_at", "status", "html"
     )
@@ -79,7 +86,7 @@ def page_table_rows(latest: DataFrame) -> DataFrame:
 
 def card_links(crawl: DataFrame) -> DataFrame:
     """Card links (class b-link_style_black) on the index's latest page."""
-    parsed = parse_pages(latest_pages(crawl, "index"), {"cards": "a.b-link_style_black"})
+    parsed = parse_pages(latest_pages(crawl, "index", spread=True), {"cards": "a.b-link_style_black"})
     return parsed.select("page_id", F.posexplode("cards").alias("pos", "a")).select(
         "page_id", F.col("pos").cast("int").alias("pos"), F.col("a.href").alias("card_url")
     )
@@ -89,7 +96,7 @@ CARD_SELECTORS = {"date_items": "li.b-list__box-list-item:first-child", "anchors
 
 
 def _parsed_cards(crawl: DataFrame) -> DataFrame:
-    return parse_pages(latest_pages(crawl, "card"), CARD_SELECTORS)
+    return parse_pages(latest_pages(crawl, "card", spread=True), CARD_SELECTORS)
 
 
 def card_dates(parsed_cards: DataFrame) -> DataFrame:
@@ -123,7 +130,7 @@ CELL_ORDER = [
 def parse_bout_pages(crawl: DataFrame) -> DataFrame:
     """One parse of every latest bout page: detail items, result line,
     title and all tables."""
-    return parse_pages(latest_pages(crawl, "bout"), BOUT_SELECTORS, {"tables": None})
+    return parse_pages(latest_pages(crawl, "bout", spread=True), BOUT_SELECTORS, {"tables": None})
 
 
 # A cell holds both sides, separated by the first stretch of white space
@@ -321,11 +328,11 @@ def latest_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def page_links_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return page_links(latest_pages(_crawl(spark, tables_dir)))
+    return page_links(latest_pages(_crawl(spark, tables_dir), spread=True))
 
 
 def page_table_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return page_table_rows(latest_pages(_crawl(spark, tables_dir)))
+    return page_table_rows(latest_pages(_crawl(spark, tables_dir), spread=True))
 
 
 def card_links_job(spark: SparkSession, tables_dir: str) -> DataFrame:

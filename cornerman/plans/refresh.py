@@ -177,7 +177,7 @@ def odds_search_urls(participants: DataFrame) -> DataFrame:
 
 def profile_links(crawl: DataFrame) -> DataFrame:
     """Links on search pages whose trimmed text equals the searched name."""
-    parsed = parse_pages(X.latest_pages(crawl, "search"), {"results": "#page-content a"})
+    parsed = parse_pages(X.latest_pages(crawl, "search", spread=True), {"results": "#page-content a"})
     query = F.substring(F.col("url"), len(ODDS_SEARCH_PREFIX) + 1, 1 << 30)
     fighter = F.try_url_decode(F.regexp_replace(query, r"\+", "%20"))
     rows = parsed.select(fighter.alias("fighter"), F.explode("results").alias("a"))
@@ -188,7 +188,7 @@ def profile_links(crawl: DataFrame) -> DataFrame:
 
 def _parsed_profiles(crawl: DataFrame) -> DataFrame:
     return parse_pages(
-        X.latest_pages(crawl, "profile"), tables={"tables": "#team-stats-container"}
+        X.latest_pages(crawl, "profile", spread=True), tables={"tables": "#team-stats-container"}
     )
 
 

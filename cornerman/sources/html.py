@@ -19,7 +19,6 @@ from collections.abc import Iterator
 from html.parser import HTMLParser
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 VOID = {
@@ -261,7 +260,8 @@ def parse_pages(
     """One parse per page: for each named selector an array of matching
     elements (text, href, class) in document order, and for each named table
     scope (``None`` for the whole page) an array of its tables' body rows.
-    The ``html`` column is dropped."""
+    The ``html`` column is dropped. Parsing is the costly step and runs in as
+    many tasks as ``pages`` has partitions."""
     from functools import partial
 
     from cornerman.session import ship_package
@@ -274,9 +274,4 @@ def parse_pages(
     fields += [T.StructField(n, T.ArrayType(TABLE)) for n in tables]
     schema = T.StructType(fields)
     fn = partial(_parse_batches, keep=list(keep), selectors=selectors, tables=tables)
-    # Parsing is the costly step, so the pages are spread evenly over the
-    # shuffle partitions first (a stored table may arrive as a few large
-    # splits). The body is shuffled once; the parse then runs in parallel.
-    n = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    spread = pages.select(*keep, "html").repartition(n, F.xxhash64(*[F.col(k) for k in keep]))
-    return spread.mapInPandas(fn, schema)
+    return pages.select(*keep, "html").mapInPandas(fn, schema)

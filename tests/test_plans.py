@@ -35,3 +35,17 @@ def test_url_filter_reaches_the_scan(spark, tiny):
 
     plan = _plan(extract.latest_pages(read_table(spark, tiny, "crawl_pages"), "bout"))
     assert "StringContains(url,/fight-details/)" in plan
+
+
+def test_page_bodies_are_shuffled_once(spark, tiny):
+    from cornerman.plans import extract
+    from cornerman.sources.tables import read_table
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(extract.parse_bout_pages(read_table(spark, tiny, "crawl_pages")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # One for the bodies; the latest fetches, without bodies, take two.
+    assert plan.count("Exchange ") == 3, plan
