@@ -4,8 +4,9 @@ A window partitioned by an entity (``Window.partitionBy(fighter)``) sends the
 whole history of one key to one task. When one name holds a tenth or a third
 of all rows that task dominates the job. The operators here instead sort with
 a range exchange over the full ordering (so a hot key is split across many
-partitions), number rows with per-partition offsets, and repair the few rows
-at each partition boundary from a small, bounded side table.
+partitions) and number rows with per-partition offsets. What crosses a
+partition or chunk boundary comes from a side table with a row per partition,
+or from a few rows copied across.
 """
 
 from __future__ import annotations
