@@ -1,36 +1,31 @@
 """Deleting passages that an earlier document, or the same one, already has.
 
-Texts are cut into short lines, at line breaks and after punctuation, so that
-a passage is found wherever it stands in a paragraph. Documents are compared
-as sequences of line hashes. Winnowing picks the lines that stand for a
-document: of every few lines in a row, the one that comes first in an order
-fixed by content alone (longest, then greatest hash). Two copies of a run of
-lines with at least ``PASSAGE_WORDS`` words therefore pick the same line. Each
-picked line is matched to its last place in the same text or, failing that,
-to its earliest place in the corpus; the match is extended line by line in
-both directions, and the later of the two runs is deleted if it is long
-enough. Everything is DataFrame functions; only hashes move until the final
-join.
+A passage is found by fingerprints of ``PASSAGE_WORDS`` words in a row, so two
+equal fingerprints always mean a whole shared passage, and the earliest place
+of a fingerprint is its original. Its words are deleted everywhere else.
+
+Fingerprints start where content alone says so: after line breaks and
+punctuation, and at words chosen by their own hash, which also finds text
+without punctuation. Others end where a line ends, so that whole lines go to
+their last word. Everything is DataFrame functions; only hashes move until the
+final join.
 """
 
 from __future__ import annotations
 
-from math import ceil
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cornerman.llm.tables import read_corpus
 from cornerman.operators.ordinal import materialize
 
-#: Words in whole lines that make a passage. The lines that a passage of over
-#: 50 words shares with its surroundings rarely leave it with fewer.
+#: Words in a row that make a passage.
 PASSAGE_WORDS = 30
-#: Lines in a row of which winnowing picks one.
-WINDOW = 4
+#: Of so many different words, one starts a fingerprint wherever it stands.
+CHOSEN = 6
 
-#: Before a word that follows a line break, or punctuation and white space.
-_CUT = r"(?=\S)(?<=\s)(?<=[.,;:!?\n]\s{0,9})"
+#: Before a word that follows white space.
+_WORD = r"(?<=\s)(?=\S)"
 _BLANK = " \t\r\n"
 
 
@@ -40,82 +35,49 @@ def _let(value: Column, body) -> Column:
 
 
 def cut(text: Column | str) -> Column:
-    """The lines of a text, with the white space that follows them."""
-    return F.split(text, _CUT, -1)
-
-
-def line_hashes(text: Column | str) -> Column:
-    """Hashes and word counts of a text's lines, as a struct of two arrays."""
-    words = lambda x: (F.octet_length(x) - F.octet_length(F.replace(x, F.lit(" "), F.lit(""))) + 1).cast("int")
-    return _let(
-        F.transform(cut(text), lambda x: F.btrim(x, F.lit(_BLANK))),
-        lambda lines: F.struct(
-            F.transform(lines, lambda x: F.xxhash64(x)).alias("hash"), F.transform(lines, words).alias("words")
-        ),
-    )
+    """The words of a text, with the white space that follows them."""
+    return F.split(text, _WORD, -1)
 
 
-def picked_lines(lines: Column, least: int) -> Column:
-    """Lines that winnowing picks from ``line_hashes``, as ``(print, i, back)``:
-    a fingerprint, the line's position, and how far back the same fingerprint
-    was last picked in this text, if it was.
+def _ends_line(word: Column) -> Column:
+    return F.contains(word, F.lit("\n"))
 
-    A run of ``least`` words has a whole window, or else a line long enough to
-    be picked by itself. A very short line says little, so its fingerprint
-    takes in the lines after it; a run of only such lines has room for them.
-    """
-    alone, tiny = ceil(least / (WINDOW - 1)), ceil(least / (2 * WINDOW - 2))
-    ranks = F.transform(
-        lines["words"], lambda w, i: F.struct(w.alias("words"), F.get(lines["hash"], i).alias("hash"), i.alias("i"))
-    )
-    windows = lambda r: F.transform(
-        r, lambda x, i: F.when(i <= F.size(r) - WINDOW, F.array_max(F.slice(r, i + 1, WINDOW))["i"])
-    )
-    long = lambda r: F.transform(r, lambda x: F.when(x["words"] >= alone, x["i"]))
-    picks = _let(ranks, lambda r: F.array_distinct(F.array_compact(F.concat(windows(r), long(r)))))
-    prints = F.transform(
-        picks,
-        lambda i: F.struct(
-            F.when(F.get(lines["words"], i) >= tiny, F.get(lines["hash"], i))
-            .otherwise(F.xxhash64(F.slice(lines["hash"], i + 1, WINDOW)))
-            .alias("print"),
-            i.alias("i"),
-        ),
-    )
 
-    def linked(s: Column) -> Column:
-        before = lambda k: F.get(s, k - 1)
-        return F.transform(
-            s,
-            lambda x, k: F.struct(
-                x["print"].alias("print"),
-                x["i"].alias("i"),
-                F.when(before(k)["print"] == x["print"], x["i"] - before(k)["i"]).alias("back"),
-            ),
-        )
+def _ends_clause(word: Column) -> Column:
+    return word.rlike(r"[.,;:!?]\s|\n")
 
-    return _let(F.sort_array(prints), linked)
 
+def fingerprints(text: Column | str, least: int) -> Column:
+    """Fingerprints of ``least`` words of a text, as ``(print, first)`` with
+    the position of the first word."""
 
-def _repeated_runs(own: Column, source: Column, shift: Column, least: int) -> Column:
-    """Runs of lines of ``own`` that equal those of ``source`` ``shift`` lines
-    earlier, with at least ``least`` words, as first and last position."""
-    n = F.size(own["hash"])
-    differing = F.filter(
-        F.sequence(F.lit(0), n - 1),
-        lambda i: ~F.coalesce(F.get(own["hash"], i) == F.get(source["hash"], i - shift), F.lit(False)),
-    )
-
-    def between(breaks: Column) -> Column:
-        runs = F.transform(
-            breaks, lambda b, k: F.struct((b + 1).alias("first"), (F.get(breaks, k + 1) - 1).alias("last"))
+    def of(words: Column, hashes: Column) -> Column:
+        n = F.size(words)
+        starts = lambda k: (
+            (F.get(hashes, k) % CHOSEN == 0)
+            # Fixed places make sure that a copy of a whole text goes whole.
+            | (k % least == 0)
+            | (k == n - least)
+            | _ends_clause(F.get(words, k - 1))
+            | _ends_line(F.get(words, k + least - 1))
         )
-        size = lambda r: F.aggregate(
-            F.slice(own["words"], r["first"] + 1, r["last"] - r["first"] + 1), F.lit(0), lambda n, x: n + x
+        return F.transform(
+            F.filter(F.sequence(F.lit(0), n - least), starts),
+            lambda k: F.struct(F.xxhash64(F.slice(hashes, k + 1, least)).alias("print"), k.alias("first")),
         )
-        return F.filter(runs, lambda r: F.when(r["last"] >= r["first"], size(r) >= least).otherwise(F.lit(False)))
 
-    return _let(F.concat(F.array(F.lit(-1)), differing, F.array(n)), between)
+    hashed = lambda words: _let(
+        F.transform(words, lambda w: F.xxhash64(F.btrim(w, F.lit(_BLANK)))), lambda hashes: of(words, hashes)
+    )
+    return _let(cut(text), lambda words: F.when(F.size(words) >= least, hashed(words)))
+
+
+def _merged(firsts: Column, least: int) -> Column:
+    """Runs of words, as first and last position, that passages of ``least``
+    words from each of the sorted ``firsts`` cover together."""
+    begins = F.filter(firsts, lambda x, k: (k == 0) | (x > F.get(firsts, k - 1) + least))
+    ends = F.filter(firsts, lambda x, k: (k == F.size(firsts) - 1) | (F.get(firsts, k + 1) > x + least))
+    return F.zip_with(begins, ends, lambda a, b: F.struct(a.alias("first"), (b + least - 1).alias("last")))
 
 
 def repeated_passages(docs: DataFrame, least: int = PASSAGE_WORDS) -> DataFrame:
@@ -124,57 +86,26 @@ def repeated_passages(docs: DataFrame, least: int = PASSAGE_WORDS) -> DataFrame:
     ``doc`` is any orderable key; of two equal passages, the one with the
     smaller key, or further up in the same text, is the original.
     """
-    hashed = docs.filter(F.length("text") > 0).select("doc", line_hashes("text").alias("lines"))
-    picked = hashed.select("doc", "lines", picked_lines(F.col("lines"), least).alias("picked"))
-    lines = materialize(
-        picked.select(
-            "doc",
-            "lines",
-            F.filter("picked", lambda p: p["back"].isNull()).alias("firsts"),
-            F.array_distinct(F.array_compact(F.col("picked.back"))).alias("backs"),
-        ).dropDuplicates(["doc"]),
-        "line-hashes",
+    # Both uses of the places read one shuffle.
+    places = (
+        docs.select("doc", F.inline(fingerprints("text", least)))
+        .select("print", F.struct("doc", "first").alias("place"))
+        .repartition("print")
     )
-    places = lines.select("doc", F.explode("firsts").alias("p")).select(
-        F.col("p.print").alias("print"), F.struct("doc", F.col("p.i").alias("i")).alias("place")
-    )
-    # Only fingerprints that occur again are joined; partial sums keep a hot one cheap.
     firsts = places.groupBy("print").agg(F.min("place").alias("source"), F.count(F.lit(1)).alias("n"))
-    matches = (
-        places.join(firsts.filter("n > 1"), "print")
-        .filter("place > source")
-        .select(
-            F.col("place.doc").alias("doc"),
-            F.col("source.doc").alias("source"),
-            (F.col("place.i") - F.col("source.i")).alias("shift"),
-        )
-        .distinct()
-    )
-    own = lines.select("doc", "lines")
-    sources = lines.select(F.col("doc").alias("source"), F.col("lines").alias("source_lines"))
-    across = (
-        matches.join(sources.hint("merge"), "source")
-        .join(own.hint("merge"), "doc")
-        .select("doc", _repeated_runs(F.col("lines"), F.col("source_lines"), F.col("shift"), least).alias("runs"))
-    )
-    within = lines.filter(F.size("backs") > 0).select(
-        "doc",
-        F.flatten(
-            F.transform("backs", lambda b: _repeated_runs(F.col("lines"), F.col("lines"), b, least))
-        ).alias("runs"),
-    )
     return (
-        across.unionByName(within)
-        .filter(F.size("runs") > 0)
-        .groupBy("doc")
-        .agg(F.array_distinct(F.flatten(F.collect_list("runs"))).alias("runs"))
+        places.join(firsts.filter("n > 1").hint("merge"), "print")
+        .filter("place > source")
+        .groupBy("place.doc")
+        .agg(F.sort_array(F.collect_set("place.first")).alias("firsts"))
+        .select("doc", _merged(F.col("firsts"), least).alias("runs"))
     )
 
 
 def without_repeated_passages(docs: DataFrame, least: int = PASSAGE_WORDS) -> DataFrame:
     """``docs`` with later copies of passages deleted from ``text``, and
-    ``deleted_lines`` counting the lines gone. A passage is a run of whole
-    lines, as ``cut`` makes them, with ``least`` words or more.
+    ``deleted_lines`` counting the lines, also cut at punctuation, that lost
+    words. A passage is a run of ``least`` words or more.
 
     Every row stays, a full copy of an earlier one with an empty text. A null
     text stays null. Documents are ordered by ``doc_id``, null first; rows
@@ -184,14 +115,15 @@ def without_repeated_passages(docs: DataFrame, least: int = PASSAGE_WORDS) -> Da
     found = materialize(repeated_passages(docs.select(F.col("_doc").alias("doc"), "text"), least), "repeated")
     found = found.withColumnsRenamed({"doc": "_doc", "runs": "_runs"})
 
-    def rest(lines: Column) -> Column:
-        kept = F.filter(lines, lambda x, i: ~F.exists("_runs", lambda r: i.between(r["first"], r["last"])))
+    def rest(words: Column) -> Column:
+        kept = F.filter(words, lambda x, i: ~F.exists("_runs", lambda r: i.between(r["first"], r["last"])))
         text = F.array_join(kept, "")
         # White space before a deleted end goes too.
-        cut_short = F.exists("_runs", lambda r: r["last"] == F.size(lines) - 1)
+        cut_short = F.exists("_runs", lambda r: r["last"] == F.size(words) - 1)
+        ends = lambda r: F.filter(F.slice(words, r["first"] + 1, r["last"] - r["first"]), _ends_clause)
         return F.struct(
             F.when(cut_short, F.rtrim(text, F.lit(_BLANK))).otherwise(text).alias("text"),
-            (F.size(lines) - F.size(kept)).alias("gone"),
+            F.aggregate("_runs", F.lit(0), lambda n, r: n + F.size(ends(r)) + 1).alias("gone"),
         )
 
     # The runs grow with the corpus, so they are shuffled at every size.
