@@ -6,7 +6,7 @@ are cut into four blocks, and a fingerprint within ``RADIUS`` bits of an item
 must come within ``BLOCK_RADIUS`` bits of it in one block, so the index holds
 every block value that near to an item's. What is found is verified by the
 exact weighted similarity of the five-word shingles, where a shingle's weight
-is how often it occurs.
+is how often it occurs. A document shorter than an item is compared whole.
 
 Similar windows share most shingles, so windows with too few shingles of any
 item are left out first; that rule loses no window that would be verified.
@@ -73,6 +73,8 @@ class ItemIndex:
         self.prints = np.array([simhashes(running_bits(h), np.array([0]), len(h))[0] for _, h in items])
         # Two sets of n shingles with this similarity share at least so many.
         self.needed = {n: ceil(2 * n * similarity / (1 + similarity) - 1e-9) for n in {len(h) for _, h in items}}
+        #: Fewest shingles that a document similar to any item has of the items'.
+        self.least = min(ceil(n * similarity - 1e-9) for n in self.needed)
         flips = [0]
         for k in range(1, BLOCK_RADIUS + 1):
             flips += [sum(1 << b for b in c) for c in combinations(range(16), k)]
@@ -132,6 +134,14 @@ class ItemIndex:
                     alike = weighted_similarity(own[a : a + size], h)
                     if alike >= self.similarity and alike > best.get(item, (0.0,))[0]:
                         best[item] = (alike, first + a, size + SHINGLE - 1)
+        # Longer items are compared with the whole document. No similarity
+        # exceeds the hits over the item's length.
+        sizes = {m for m in self.needed if m > len(hashes) and len(hits) >= m * self.similarity - 1e-9}
+        for item, h in self.items if sizes else ():
+            if len(h) in sizes:
+                alike = weighted_similarity(hashes, h)
+                if alike >= self.similarity and alike > best.get(item, (0.0,))[0]:
+                    best[item] = (alike, 0, len(hashes) + SHINGLE - 1)
         return best
 
 
@@ -142,7 +152,7 @@ def _documents_with_hits(index: ItemIndex, w: Words) -> Iterator[tuple[int, np.n
     # A shingle that starts in one row and ends in the next is none.
     hit &= w.row[: len(hashes)] == w.row[SHINGLE - 1 :][: len(hashes)]
     rows, n = np.unique(w.row[: len(hashes)][hit], return_counts=True)
-    for row in rows[n >= min(index.needed.values())]:
+    for row in rows[n >= index.least]:
         a, b = w.bounds[row], w.bounds[row + 1] - SHINGLE + 1
         yield w.first_row + int(row), hashes[a:b], hit[a:b]
 

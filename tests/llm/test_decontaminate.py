@@ -56,3 +56,16 @@ def test_empty_tables(spark, corpus):
     assert dc.contaminated(corpus((1, "some words in a document here")), none).collect() == []
     some = spark.createDataFrame([(1, "some words in a document here")], "item_id long, text string")
     assert dc.contaminated(corpus(), some).collect() == []
+
+
+def test_documents_shorter_than_the_item(spark, corpus):
+    item = prose(random.Random(2), 60)
+    docs = corpus(
+        (1, " ".join(item[1:])),
+        (2, " ".join(item[:-2])),
+        (3, " ".join(item[5:-5])),
+        (4, " ".join(item[:40])),  # too little of it
+    )
+    benchmark = spark.createDataFrame([(4, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: (round(r.similarity, 3), r.first_word, r.n_words) for r in dc.contaminated(docs, benchmark).collect()}
+    assert found == {1: (0.982, 0, 59), 2: (0.964, 0, 58), 3: (0.821, 0, 50)}
