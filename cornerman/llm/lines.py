@@ -24,9 +24,18 @@ PASSAGE_WORDS = 30
 #: Of so many different words, one starts a fingerprint wherever it stands.
 CHOSEN = 6
 
-#: Before a word that follows white space.
-_WORD = r"(?<=\s)(?=\S)"
-_BLANK = " \t\r\n"
+#: All white space, no-break and ideographic spaces too, as in a regex class.
+_SPACE = r"\s\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: Characters after which a word ends in scripts without spaces, where about a
+#: syllable counts as a word: Chinese characters and kana, and the vowels and
+#: signs of Thai, Lao, Burmese and Khmer that join no consonants.
+_SYLLABLE = (
+    r"\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\x{20000}-\x{3ffff}"
+    r"\u0e30-\u0e3a\u0e47-\u0e4e\u0eb0-\u0ebc\u0ec8-\u0ece\u102b-\u1038\u103a-\u103e\u17b6-\u17d1"
+)
+#: Before a word that follows white space or a syllable; marks stay with their letter.
+_WORD = rf"(?<=[{_SPACE}{_SYLLABLE}])(?=[^{_SPACE}])(?!\p{{M}})"
+_BLANK = " \t\r\n\u00a0\u3000"
 
 
 def _let(value: Column, body) -> Column:
