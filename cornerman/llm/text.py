@@ -65,13 +65,13 @@ def byte_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return at, np.frombuffer(data, np.uint8)
 
 
-def chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """``(first row, offsets, bytes)`` of runs of whole rows of about
-    ``CHUNK_BYTES``; null rows count as empty."""
+    ``size`` bytes; null rows count as empty."""
     at, data = byte_view(pc.fill_null(texts, ""))
     row, n = 0, len(texts)
     while row < n:
-        end = max(row + 1, int(np.searchsorted(at, at[row] + CHUNK_BYTES, "right")) - 1)
+        end = max(row + 1, int(np.searchsorted(at, at[row] + size, "right")) - 1)
         end = min(end, n)
         yield row, at[row : end + 1] - at[row], data[at[row] : at[end]]
         row = end
