@@ -1,17 +1,15 @@
 """Token counts of whole texts, without keeping any token.
 
-Texts go to the tokenizer in batches of about equal bytes, whatever their
-lengths: short ones travel together, and a long one is cut into several pieces
-at places where the tokenizer would cut it too, so that the counts of its
-pieces add up to its own. Only the counts come back to Spark.
+Texts are cut at gaps between words, where the tokenizer would cut them too, so
+that the counts of the pieces add up to the text's own. Equal pieces are
+encoded once, in batches of about equal bytes, whether they come from many
+short texts or one long text. Only the counts come back to Spark.
 """
 
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -21,48 +19,55 @@ from tokenizers import Tokenizer
 
 from cornerman.llm.bpe import tokenizer_file
 from cornerman.llm.tables import read_corpus
+from cornerman.llm.text import chunks
+from cornerman.session import ship_package
 
-#: Characters of a piece, and of all pieces of a batch, from which on the next begins.
-PIECE, BATCH = 1 << 16, 1 << 18
-#: White space between two words: tokens never reach across it.
-_GAP = re.compile(r"(?<=\S)[ \n](?=\S)")
+#: Bytes of texts whose pieces are compared with each other, and of a batch.
+TEXTS, BATCH = 1 << 23, 1 << 18
 
+#: Bytes that begin a character other than white space. Characters from a block
+#: that also has white space (by first byte: C2, E1, E2, E3) are left out.
+_LEAD = np.zeros(256, bool)
+_LEAD[33:127] = _LEAD[0xC3:0xE1] = _LEAD[0xE4:0xF5] = True
 
-def pieces(text: str, size: int = PIECE) -> Iterator[str]:
-    """Cut a text at the first gap between words after every ``size``
-    characters; a stretch without a gap stays whole."""
-    start = 0
-    while len(text) - start > size and (gap := _GAP.search(text, start + size)):
-        yield text[start : gap.start()]
-        start = gap.start()
-    yield text[start:]
 
+def gaps(data: np.ndarray) -> np.ndarray:
+    """Positions of single spaces and line breaks between two words."""
+    at = np.flatnonzero((data == 32) | (data == 10))
+    at = at[(at > 0) & (at < len(data) - 1)]
+    # The character before may begin up to four bytes back.
+    back = at - 1
+    for _ in range(3):
+        back = np.where((data[back] & 0xC0 == 0x80) & (back > 0), back - 1, back)
+    return at[_LEAD[data[back]] & _LEAD[data[at + 1]]]
 
-def counts(tokenizer: Tokenizer, texts: list[str | None]) -> np.ndarray:
+
+def counts(tokenizer: Tokenizer, texts: pa.Array) -> np.ndarray:
     """Tokens of each text; a null counts as empty."""
     total = np.zeros(len(texts), np.int64)
-    waiting: list[tuple[int, str]] = []
-    size = 0
-
-    def encode() -> None:
-        found = tokenizer.encode_batch_fast([piece for _, piece in waiting], add_special_tokens=False)
-        np.add.at(total, [row for row, _ in waiting], [len(x) for x in found])
-        waiting.clear()
-
-    # Without a first split into words, a token may hold white space.
-    whole = tokenizer.pre_tokenizer is None
-    for row, text in enumerate(texts):
-        for piece in [text] if whole and text else pieces(text or ""):
-            waiting.append((row, piece))
-            size += len(piece)
-            if size >= BATCH:
-                encode()
-                size = 0
-    if waiting:
-        encode()
+    for first, at, data in chunks(texts, TEXTS):
+        # Without a first split into words, a token may hold white space.
+        cuts = gaps(data) if tokenizer.pre_tokenizer else np.zeros(0, np.int64)
+        starts = np.unique(np.concatenate([at[:-1], cuts]))
+        starts = starts[starts < len(data)]
+        ends = np.append(starts, len(data)).astype(np.int32)
+        pieces = pa.StringArray.from_buffers(len(starts), pa.py_buffer(ends), pa.py_buffer(data))
+        pieces = pieces.dictionary_encode()
+        tokens = np.array(lengths(tokenizer, pieces.dictionary), np.int64)
+        row = np.searchsorted(at, starts, "right") - 1
+        np.add.at(total, first + row, tokens[pieces.indices.to_numpy()])
     return total
 
 
+def lengths(tokenizer: Tokenizer, pieces: pa.Array) -> list[int]:
+    """Tokens of each piece, encoded in batches of about equal bytes."""
+    found: list[int] = []
+    for first, at, _ in chunks(pieces, BATCH):
+        batch = pieces.slice(first, len(at) - 1).to_pylist()
+        found += map(len, tokenizer.encode_batch_fast(batch, add_special_tokens=False))
+    return found
+
+
 def token_count(text: Column | str, vocabulary_path: str) -> Column:
     """The number of tokens of a text under a ``tokenizers`` file, without
     special tokens at its ends, truncation or padding.
@@ -70,6 +75,7 @@ def token_count(text: Column | str, vocabulary_path: str) -> Column:
     A null or empty text has none. The file is read where the job is
     submitted and travels with it.
     """
+    ship_package(SparkSession.active())
     with open(vocabulary_path, encoding="utf-8") as f:
         definition = f.read()
 
@@ -81,8 +87,7 @@ def token_count(text: Column | str, vocabulary_path: str) -> Column:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         for texts in batches:
-            # A slice at a time, so that few texts exist twice.
-            yield pa.array(np.concatenate([np.zeros(0, np.int64), *(counts(tokenizer, [x.as_py() for x in part]) for part in batched(texts, 256))]))
+            yield pa.array(counts(tokenizer, texts))
 
     return count(text)
 
