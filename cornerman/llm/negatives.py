@@ -27,10 +27,10 @@ from cornerman.llm.tables import read_corpus
 from cornerman.llm.text import splitmix
 from cornerman.llm.topk import EXACT, scaled
 from cornerman.operators.ordinal import materialize
-from cornerman.session import ship_package
+from cornerman.session import ship_package, shuffle_partitions
 
-#: Anchors in a cell, candidates in a cell, and candidates compared at once.
-ANCHORS, CANDIDATES, BLOCK = 1024, 1 << 15, 1 << 13
+#: Most anchors and candidates in a cell, and candidates compared at once.
+ANCHORS, CANDIDATES, BLOCK = 1 << 13, 1 << 15, 1 << 13
 #: Bits in which a rotated anchor's components are counted.
 PLANES = 8
 LOWEST, HIGHEST = -(2**63), 2**63 - 1
@@ -151,7 +151,9 @@ def best_in_bands(anchors: DataFrame, candidates: DataFrame, size: int, same: bo
     """``(anchor, band, id, score, rank)``: the ``k`` highest scores within
     each of an anchor's bands ``(band, low, high)``, which are parallel arrays."""
     n_anchors = max(1, ceil(anchors.count() / ANCHORS))
-    n_candidates = max(1, ceil(candidates.count() / CANDIDATES))
+    n = candidates.count()
+    # Few candidates are spread too, so that no core waits for another.
+    n_candidates = max(1, ceil(n / CANDIDATES), min(shuffle_partitions(candidates.sparkSession), n // 2048))
     part = lambda salt, n: F.pmod(F.xxhash64(F.lit(salt), "id"), F.lit(n))
     grid = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     # Every cell gets its share of each table, whatever the labels.
