@@ -188,7 +188,7 @@ def measures_long(participants: DataFrame) -> DataFrame:
     )
 
 
-def _clock_seconds(time: Column) -> Column:
+def clock_seconds(time: Column) -> Column:
     """'m:ss' to seconds; 'MM:SS:00' (a clock re-read as a time of day) too."""
     mmss = F.regexp_extract(time, r"^([0-9]{1,2}):([0-9]{2})(?::00)?$", 0)
     minutes = F.regexp_extract(time, r"^([0-9]{1,2}):([0-9]{2})(?::00)?$", 1)
@@ -198,10 +198,9 @@ def _clock_seconds(time: Column) -> Column:
     )
 
 
-def bout_duration(history: DataFrame) -> DataFrame:
-    """Elapsed fight time in seconds from the finishing round, its clock and
-    the round lengths listed in the time format ('3 Rnd (5-5-5)')."""
-    keyed = with_fight_pk(history)
+def elapsed_seconds() -> Column:
+    """A stored bout's fight time from its finishing round, its clock and the
+    round lengths listed in the time format ('3 Rnd (5-5-5)')."""
     listed = F.regexp_extract(F.col("time_format"), r"\(([0-9]+(?:-[0-9]+)*)\)", 1)
     lengths = F.when(listed != "", F.transform(F.split(listed, "-"), lambda x: x.cast("int")))
     lengths = F.coalesce(lengths, F.array().cast("array<int>"))
@@ -211,13 +210,19 @@ def bout_duration(history: DataFrame) -> DataFrame:
         F.lit(0),
         lambda acc, x: acc + x,
     )
-    clock = _clock_seconds(F.col("time"))
+    clock = clock_seconds(F.col("time"))
     fits = (rf >= 1) & ((rf <= F.size(lengths)) | ((rf == 1) & (F.size(lengths) == 0)))
-    elapsed = F.when(
+    return F.when(
         F.col("time_format").isNotNull() & rf.isNotNull() & clock.isNotNull() & fits,
         before * 60 + clock,
+    ).cast("int")
+
+
+def bout_duration(history: DataFrame) -> DataFrame:
+    """Elapsed fight time in seconds of every stored bout."""
+    return with_fight_pk(history).select(
+        "fight_pk", "fights", elapsed_seconds().alias("elapsed_seconds")
     )
-    return keyed.select("fight_pk", "fights", elapsed.cast("int").alias("elapsed_seconds"))
 
 
 # (spark, tables_dir) forms, reading the stored tables.

@@ -95,7 +95,7 @@ def card_links(crawl: DataFrame) -> DataFrame:
 CARD_SELECTORS = {"date_items": "li.b-list__box-list-item:first-child", "anchors": "a"}
 
 
-def _parsed_cards(crawl: DataFrame) -> DataFrame:
+def parsed_cards(crawl: DataFrame) -> DataFrame:
     return parse_pages(latest_pages(crawl, "card", spread=True), CARD_SELECTORS)
 
 
@@ -114,6 +114,16 @@ def bout_links(parsed_cards: DataFrame) -> DataFrame:
     ).select("card_url", F.col("pos").cast("int").alias("pos"), F.col("a.href").alias("bout_url"))
 
 
+def ranked_bout_links(parsed_cards: DataFrame) -> DataFrame:
+    """``(cards, fights, bout_pos)``: the distinct bout links of each card
+    page in page order, numbered from 0 within the page itself."""
+    urls = F.transform("anchors", lambda a: a["href"])
+    urls = F.array_distinct(F.filter(urls, lambda u: u.contains("fight-details")))
+    return parsed_cards.select(
+        F.col("url").alias("cards"), F.posexplode(urls).alias("bout_pos", "fights")
+    ).select("cards", "fights", F.col("bout_pos").cast("long"))
+
+
 BOUT_SELECTORS = {
     "detail_items": ".b-fight-details__text:first-child i",
     "persons": ".b-fight-details__persons",
@@ -340,11 +350,11 @@ def card_links_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def card_dates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return card_dates(_parsed_cards(_crawl(spark, tables_dir)))
+    return card_dates(parsed_cards(_crawl(spark, tables_dir)))
 
 
 def bout_links_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return bout_links(_parsed_cards(_crawl(spark, tables_dir)))
+    return bout_links(parsed_cards(_crawl(spark, tables_dir)))
 
 
 def bout_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -369,13 +379,13 @@ def round_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extraction_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     crawl = _crawl(spark, tables_dir)
-    links = bout_links(_parsed_cards(crawl))
+    links = bout_links(parsed_cards(crawl))
     return extraction_rejects(crawl, links, bout_summary(parse_bout_pages(crawl)))
 
 
 def unresolved_links_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     crawl = _crawl(spark, tables_dir)
-    return unresolved_links(crawl, card_links(crawl), bout_links(_parsed_cards(crawl)))
+    return unresolved_links(crawl, card_links(crawl), bout_links(parsed_cards(crawl)))
 
 
 def unseen_cards_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cornerman.functions import columns as C
-from cornerman.operators.ordinal import materialize, rank_within
+from cornerman.operators.ordinal import materialize
 from cornerman.operators.relational import latest_rows
 from cornerman.plans import extract as X
 from cornerman.plans.bouts import participant_table, unkeyed_bouts
@@ -58,15 +58,14 @@ def refresh_bouts(
     # Only the unseen cards' pages are parsed (and then only their bout
     # pages), so a run costs what is new, not the size of the history.
     card_crawl = crawl.join(unseen.select(F.col("card_url").alias("url")), "url", "left_semi")
-    # Parsed pages feed several branches (dates, links, ranks, rejects);
+    # Parsed pages feed several branches (dates, links, rejects);
     # each is written once so no branch parses a page again.
-    parsed_cards = materialize(X._parsed_cards(card_crawl), "refresh-cards")
+    parsed_cards = materialize(X.parsed_cards(card_crawl), "refresh-cards")
     dates = X.card_dates(parsed_cards).groupBy("card_url").agg(
         F.first("date_text", ignorenulls=False).alias("date")
     )
     links = X.bout_links(parsed_cards)
-    first_pos = links.groupBy("card_url", "bout_url").agg(F.min("pos").alias("_first"))
-    link_rank = rank_within(first_pos, ["card_url"], [F.col("_first"), F.col("bout_url")], "bout_pos")
+    link_rank = X.ranked_bout_links(parsed_cards).withColumnsRenamed({"cards": "card_url", "fights": "bout_url"})
     wanted_bouts = links.select(F.col("bout_url").alias("url")).distinct()
     bout_crawl = crawl.join(wanted_bouts, "url", "left_semi")
     summary = materialize(X.bout_summary(X.parse_bout_pages(bout_crawl)), "refresh-bouts")
@@ -296,15 +295,9 @@ def _latest_fighters_pages(
     return urls, links, crawl.join(wanted, "url", "left_semi")
 
 
-def run_odds_refresh(
-    spark: SparkSession, crawl: DataFrame, history: DataFrame, odds_root: str, failures_path: str, run: str
-) -> DataFrame:
-    """Merge new odds into the versioned history under ``odds_root``, and
-    record under ``run`` what failed: fighters without a profile link
-    (``no_profile``), and profiles that gave nothing, with the reason.
-
-    Returns the failures. A rerun writes a version with the same rows.
-    """
+def refreshed_odds(crawl: DataFrame, history: DataFrame, odds_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The merged odds history, and what failed: fighters without a profile
+    link (``no_profile``), and profiles that gave nothing, with the reason."""
     urls, links, pages = _latest_fighters_pages(crawl, history)
     lines = odds_history(_parsed_profiles(pages))
     unlinked = urls.join(links.select("fighter"), "fighter", "left_anti")
@@ -313,9 +306,21 @@ def run_odds_refresh(
     fetched = crawl.select("url").distinct()
     missing = owners.join(fetched, "url", "left_anti").withColumn("reason", F.lit("not_fetched"))
     bad = odds_page_rejects(pages).join(owners, "url")
-    failures = materialize(failures.unionByName(missing).unionByName(bad), "odds-failures")
+    return merge_odds_history(odds_lines, lines), failures.unionByName(missing).unionByName(bad)
+
+
+def run_odds_refresh(
+    spark: SparkSession, crawl: DataFrame, history: DataFrame, odds_root: str, failures_path: str, run: str
+) -> DataFrame:
+    """Merge new odds into the versioned history under ``odds_root``, and
+    record under ``run`` what failed.
+
+    Returns the failures. A rerun writes a version with the same rows.
+    """
+    merged, failures = refreshed_odds(crawl, history, read_odds_history(spark, odds_root))
+    failures = materialize(failures, "odds-failures")
     write_run(failures, failures_path, run)
-    write_odds_history_version(merge_odds_history(read_odds_history(spark, odds_root), lines), odds_root)
+    write_odds_history_version(merged, odds_root)
     return failures
 
 

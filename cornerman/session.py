@@ -3,12 +3,13 @@ shared checkpoint folder."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import threading
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SHIPPED: set[str] = set()
 _LOCAL_CHECKPOINT: dict[str, str] = {}
@@ -86,3 +87,44 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+class Scratch:
+    """Copies of tables that a job writes on its way and deletes at its end.
+
+    Used as ``with Scratch(spark, name) as scratch``. Only the job's own new
+    folder under the checkpoint root is deleted; what the job returns must not
+    read from it.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.folder, self.copies = spark, scratch_path(spark, name), 0
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` and read it back, which also cuts its lineage."""
+        self.copies += 1
+        path = f"{self.folder}/{self.copies}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_error) -> None:
+        path, files = _hadoop_path(self.spark, self.folder)
+        files.delete(path, True)
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    found, files = _hadoop_path(spark, path)
+    return files.exists(found)
+
+
+def kept_folder(spark: SparkSession, tables_dir: str) -> str:
+    """The shared folder for what jobs over ``tables_dir`` keep between runs."""
+    return f"{checkpoint_root(spark)}/kept-{hashlib.sha256(tables_dir.encode()).hexdigest()[:16]}"
