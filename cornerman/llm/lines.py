@@ -106,8 +106,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     places = docs.select("doc", F.inline(fingerprints("text"))).select("print", F.struct("doc", "first").alias("place"))
     places = materialize(places, "fingerprints")
     sources = places.groupBy("print").agg(F.min("place").alias("source"), F.count(F.lit(1)).alias("n"))
-    # A join of two shuffled tables, in which a common fingerprint is split.
-    found = places.join(sources.filter("n > 1").hint("merge"), "print").filter("place > source")
+    # Stored, so that the join has two plain shuffles and can split a common fingerprint.
+    sources = materialize(sources.filter("n > 1").drop("n"), "originals")
+    found = places.join(sources.hint("merge"), "print").filter("place > source")
     found = found.groupBy("place.doc").agg(F.sort_array(F.collect_set(F.struct("place.first", "source"))).alias("all"))
 
     def runs(x: Column) -> Column:
