@@ -51,8 +51,9 @@ def refresh_bouts(
 ) -> BoutRefresh:
     """New history rows for the unseen cards that have a stored page.
 
-    ``hold_incomplete`` (used by the stream form) leaves out cards whose
-    bout pages are not all fetched yet, instead of rejecting their links.
+    ``hold_incomplete`` (used by the stream form) leaves out cards with a
+    bout that has no record yet, be its page missing, failed or without a
+    table, instead of rejecting the link.
     """
     unseen = X.unseen_cards(crawl, history).filter(F.col("has_page"))
     # Only the unseen cards' pages are parsed (and then only their bout
@@ -73,7 +74,7 @@ def refresh_bouts(
     waiting = None
     if hold_incomplete:
         waiting = (
-            links.join(rejects.filter(F.col("reason") == "missing"), "bout_url")
+            links.join(rejects, "bout_url")
             .select("card_url")
             .distinct()
         )
