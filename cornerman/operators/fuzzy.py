@@ -23,8 +23,10 @@ from cornerman.session import ship_package, shuffle_partitions
 METHODS = ("osa", "lv")
 
 
-def _signatures(keys: DataFrame, col: str, depth: int) -> DataFrame:
-    """(kid, sig) rows: the deletion-neighbourhood hashes of each key."""
+def key_signatures(keys: DataFrame, col: str, depth: int = 2) -> DataFrame:
+    """(kid, sig) rows: the deletion-neighbourhood hashes of each distinct key
+    of ``keys(kid, col)``, whose ``kid`` is ``xxhash64`` of the key."""
+    ship_package(keys.sparkSession)
     return keys.select(F.col("kid"), F.col(col).alias("s")).mapInArrow(
         partial(signature_batches, depth=depth), "kid long, sig long"
     )
@@ -50,6 +52,7 @@ def matching_key_pairs(
     max_dist: int = 2,
     method: str = "osa",
     exact: bool = True,
+    signatures: DataFrame | None = None,
 ) -> DataFrame:
     """Distinct (l, r) string pairs within ``max_dist``, with ``distance``.
 
@@ -63,6 +66,9 @@ def matching_key_pairs(
     and a pair that is one adjacent swap apart gets distance 1. That skips
     the Python hop but misses OSA pairs whose Levenshtein distance exceeds
     ``max_dist`` (a swap plus another edit); every returned pair is correct.
+
+    ``signatures`` are the ``key_signatures`` of all keys of both sides (and
+    maybe of others), if they are stored; no key is then expanded here.
     """
     if method not in METHODS:
         raise ValueError(f"method must be one of {METHODS}")
@@ -80,8 +86,14 @@ def matching_key_pairs(
         .distinct()
         .withColumn("kid", F.xxhash64("r"))
     )
-    lsig = _signatures(lk, "l", max_dist).withColumnRenamed("kid", "lkid")
-    rsig = _signatures(rk, "r", max_dist).withColumnRenamed("kid", "rkid")
+
+    def expanded(keys: DataFrame, col: str) -> DataFrame:
+        if signatures is None:
+            return key_signatures(keys, col, max_dist)
+        return signatures.join(keys.select("kid"), "kid", "left_semi")
+
+    lsig = expanded(lk, "l").withColumnRenamed("kid", "lkid")
+    rsig = expanded(rk, "r").withColumnRenamed("kid", "rkid")
     # The signature tables grow with the data (hundreds of rows per key)
     # while the planner sizes them from their input, so the join is pinned
     # to a sort-merge join, which can spill, instead of a broadcast.
@@ -134,6 +146,7 @@ def fuzzy_inner_join(
     method: str = "osa",
     distance_col: str = "distance",
     exact: bool = True,
+    signatures: DataFrame | None = None,
 ) -> DataFrame:
     """Every (left row, right row) pair whose keys are within ``max_dist``."""
     pairs = matching_key_pairs(
@@ -142,6 +155,7 @@ def fuzzy_inner_join(
         max_dist,
         method,
         exact,
+        signatures,
     ).withColumnRenamed("distance", distance_col)
     joined = left.join(pairs, left[left_on] == pairs["l"], "inner")
     joined = joined.join(right, joined["r"] == right[right_on], "inner")

@@ -57,13 +57,14 @@ def fuzzy_matchup_pairs(
     method: str = "osa",
     max_dist: int = 2,
     exact: bool = True,
+    signatures: DataFrame | None = None,
 ) -> DataFrame:
     """All (bout, odds line) pairs whose matchup strings are within
     ``max_dist``; dates are not compared."""
     right = odds_for_matching(odds)
     left = pairs.select("fight_pk", "fight")
     joined = fuzzy_inner_join(
-        left, right, "fight", "moneyline_fight", max_dist, method, "distance", exact
+        left, right, "fight", "moneyline_fight", max_dist, method, "distance", exact, signatures
     )
     return joined.select(*PAIR_COLUMNS)
 
