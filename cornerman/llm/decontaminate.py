@@ -6,7 +6,11 @@ are cut into four blocks, and a fingerprint within ``RADIUS`` bits of an item
 must come within ``BLOCK_RADIUS`` bits of it in one block, so the index holds
 every block value that near to an item's. What is found is verified by the
 exact weighted similarity of the five-word shingles, where a shingle's weight
-is how often it occurs. A document shorter than an item is compared whole.
+is how often it occurs. A document shorter than an item is compared whole, and
+an item of fewer than five words is found where all its words stand in a row.
+
+Words are parted by punctuation of any script; characters of scripts without
+spaces count as words.
 
 Similar windows share most shingles, so windows with too few shingles of any
 item are left out first; that rule loses no window that would be verified.
@@ -15,7 +19,8 @@ item are left out first; that rule loses no window that would be verified.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from functools import reduce
+from itertools import batched, chain, combinations
 from math import ceil
 
 import numpy as np
@@ -25,6 +30,7 @@ from pyspark.sql import functions as F
 
 from cornerman.llm.tables import read_corpus
 from cornerman.llm.text import U64, Words, shingles, words
+from cornerman.operators.ordinal import materialize
 from cornerman.session import ship_package
 
 SHINGLE = 5
@@ -157,36 +163,66 @@ def _documents_with_hits(index: ItemIndex, w: Words) -> Iterator[tuple[int, np.n
         yield w.first_row + int(row), hashes[a:b], hit[a:b]
 
 
+class ShortItems:
+    """Items of fewer than ``SHINGLE`` words, by their hash as one shingle."""
+
+    def __init__(self, items: list[tuple[int, np.ndarray]]) -> None:
+        self.by_size: dict[int, dict[int, list[int]]] = {}
+        for item, hashes in items:
+            whole = int(shingles(hashes, len(hashes))[0])
+            self.by_size.setdefault(len(hashes), {}).setdefault(whole, []).append(item)
+
+    def search(self, w: Words) -> Iterator[tuple[int, int, int, int]]:
+        """``(row, item, first word, words)``, the first place in each row."""
+        for size, items in self.by_size.items():
+            hashes = shingles(w.hash, size)
+            at = np.flatnonzero(np.isin(hashes, np.array(list(items), U64)))
+            at = at[w.row[at] == w.row[at + size - 1]]
+            seen = set()
+            for k in at:
+                row, whole = int(w.row[k]), int(hashes[k])
+                if (row, whole) not in seen:
+                    seen.add((row, whole))
+                    for item in items[whole]:
+                        yield w.first_row + row, item, int(k - w.bounds[row]), size
+
+
 def passages(text: Column | str, items: list[tuple[int, str]], similarity: float = SIMILARITY) -> Column:
     """Items found in a text column, as an array of ``(item_id, similarity,
-    first_word, n_words)`` ordered by item; null and short texts hold none.
+    first_word, n_words)`` ordered by item; null and empty texts hold none.
 
-    ``items`` are at most ``ITEMS_PER_PASS``. Those of fewer than five words
-    have no shingle to compare and are never found.
+    ``items`` are at most ``ITEMS_PER_PASS``; those without any word are never found.
     """
     ids = [i for i, t in items if t]
-    prepared = []
-    for w in words(pa.array([t for _, t in items if t], pa.string())):
+    prepared, short = [], []
+    for w in words(pa.array([t for _, t in items if t], pa.string()), apart=True):
         for row in range(len(w.bounds) - 1):
-            own = shingles(w.hash[w.bounds[row] : w.bounds[row + 1]], SHINGLE)
-            if len(own):
-                prepared.append((ids[w.first_row + row], own))
+            own = w.hash[w.bounds[row] : w.bounds[row + 1]]
+            if len(own) >= SHINGLE:
+                prepared.append((ids[w.first_row + row], shingles(own, SHINGLE)))
+            elif len(own):
+                short.append((ids[w.first_row + row], own))
 
     @F.arrow_udf(FOUND)
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        index = ItemIndex(prepared, similarity) if prepared else None
+        index, whole = ItemIndex(prepared, similarity) if prepared else None, ShortItems(short)
         kind = pa.list_(
             pa.struct({"item_id": pa.int64(), "similarity": pa.float64(), "first_word": pa.int32(), "n_words": pa.int32()})
         )
         for texts in batches:
-            found: list[list] = [[] for _ in range(len(texts))]
-            for w in words(texts) if index else ():
-                for row, hashes, hit in _documents_with_hits(index, w):
-                    found[row] = [
-                        {"item_id": i, "similarity": s, "first_word": a, "n_words": n}
-                        for i, (s, a, n) in sorted(index.search(hashes, hit).items())
-                    ]
-            yield pa.array(found, kind)
+            found: list[dict] = [{} for _ in range(len(texts))]
+            for w in words(texts, apart=True):
+                for row, item, first, size in whole.search(w):
+                    found[row][item] = (1.0, first, size)
+                for row, hashes, hit in _documents_with_hits(index, w) if index else ():
+                    found[row] |= index.search(hashes, hit)
+            yield pa.array(
+                [
+                    [{"item_id": i, "similarity": s, "first_word": a, "n_words": n} for i, (s, a, n) in sorted(x.items())]
+                    for x in found
+                ],
+                kind,
+            )
 
     return find(text)
 
@@ -195,20 +231,27 @@ def with_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", nam
     """Add the benchmark passages of each row as array column ``name``.
 
     ``benchmark`` has ``item_id`` and ``text``; null and repeated items do no
-    harm. Its items reach the Spark driver ``ITEMS_PER_PASS`` at a time, each
-    block with its own pass of the text through Python.
+    harm. Its items reach the Spark driver ``ITEMS_PER_PASS`` at a time. Each
+    block has its own pass over the texts, whose findings are stored before the
+    next block is fetched.
     """
     ship_package(docs.sparkSession)
     items = benchmark.select("item_id", F.col("text").alias("item")).filter("item_id is not null and item is not null")
-    n = items.count()
-    passes = max(1, ceil(n / ITEMS_PER_PASS))
-    blocks: list[list] = [[]]
-    for row in items.distinct().orderBy("item_id", "item").toLocalIterator() if n else ():
-        if len(blocks[-1]) == ITEMS_PER_PASS:
-            blocks.append([])
-        blocks[-1].append((row.item_id, row.item))
-    found = [passages(F.col(text), b) for b in blocks[:passes]]
-    return docs.withColumn(name, F.concat(*found) if len(found) > 1 else found[0])
+    blocks = batched(items.distinct().orderBy("item_id", "item").toLocalIterator(), ITEMS_PER_PASS)
+    first = next(blocks, ())
+    second = next(blocks, None)
+    if second is None:
+        return docs.withColumn(name, passages(F.col(text), first))
+    # Findings are few; they are kept by text, since a row has no key of its own.
+    key = F.sha2(text, 256).alias("_text_key")
+    found = [
+        materialize(docs.select(key, passages(F.col(text), block).alias("_found")).filter("size(_found) > 0").distinct(), "passages")
+        for block in chain([first, second], blocks)
+    ]
+    found = reduce(DataFrame.unionByName, found).groupBy("_text_key")
+    found = found.agg(F.sort_array(F.flatten(F.collect_list("_found"))).alias("_found"))
+    joined = docs.withColumn("_text_key", key).join(found, "_text_key", "left")
+    return joined.withColumn(name, F.coalesce("_found", F.array().cast(FOUND))).drop("_text_key", "_found")
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -45,6 +45,39 @@ _WORD_BYTE = np.zeros(256, bool)
 _WORD_BYTE[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 
 
+#: By first two UTF-8 bytes, characters beyond ASCII that part words (1) or are
+#: words themselves, as in scripts without spaces (2).
+_APART = np.zeros(1 << 16, np.uint8)
+for _kind, _ranges in {
+    # Latin-1 signs; general punctuation to arrows and symbols; CJK punctuation.
+    1: [(0xC280, 0xC2BF), (0xE280, 0xE2AF), (0xE380, 0xE380)],
+    # Thai and Lao; Burmese; Khmer; kana; Chinese characters.
+    2: [(0xE0B8, 0xE0BB), (0xE180, 0xE182), (0xE19E, 0xE19F), (0xE381, 0xE9BF), (0xEFA4, 0xEFAB), (0xF0A0, 0xF0B3)],
+}.items():
+    for _first, _last in _ranges:
+        _APART[_first : _last + 1] = _kind
+_APART[[0xC2AA, 0xC2B5, 0xC2BA]] = 0
+_APART_LEAD = _APART.reshape(256, 256).any(axis=1)
+_APART_LEAD[0xEF] = True
+
+
+def _told_apart(data: np.ndarray, inside: np.ndarray) -> np.ndarray:
+    """Take punctuation out of ``inside``; returns where characters that are
+    words themselves begin and end."""
+    at = np.flatnonzero(_APART_LEAD[data])
+    lead, second = data[at].astype(np.int64), data[at + 1]
+    size = np.where(lead < 0xE0, 2, np.where(lead < 0xF0, 3, 4))
+    kind = _APART[lead << 8 | second]
+    # Full-width signs, among full-width letters.
+    wide = np.flatnonzero((lead == 0xEF) & ((second == 0xBC) | (second == 0xBD)))
+    third = data[at[wide] + 2].astype(np.int64) + 64 * (second[wide] == 0xBD)
+    kind[wide] = (third < 0x90) | ((third >= 0x9A) & (third <= 0xA0)) | ((third >= 0xBB) & (third <= 0xBF)) | ((third >= 0xDB) & (third <= 0xE5))
+    for k in range(3):
+        inside[at[(kind == 1) & (size > k)] + k] = False
+    own = kind == 2
+    return np.concatenate([at[own], at[own] + size[own]])
+
+
 class Words(NamedTuple):
     """Words of consecutive rows: their row, hash, and the first word of each row."""
 
@@ -77,11 +110,19 @@ def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, np.n
         row = end
 
 
-def words(texts: pa.Array) -> Iterator[Words]:
-    """Hashes of the lower-cased words of each row, in order."""
+def words(texts: pa.Array, apart: bool = False) -> Iterator[Words]:
+    """Hashes of the lower-cased words of each row, in order.
+
+    Characters beyond ASCII all belong to words, unless they are told
+    ``apart``: then punctuation of any script parts words, and each character
+    of a script without spaces is a word.
+    """
     for first_row, at, data in chunks(pc.utf8_lower(texts)):
         inside = _WORD_BYTE[data]
         heads = at[:-1][at[:-1] < len(data)]
+        if apart:
+            heads = np.concatenate([heads, _told_apart(data, inside)])
+            heads = heads[heads < len(data)]
         begin, stop = inside.copy(), inside.copy()
         begin[1:] &= ~inside[:-1]
         begin[heads] = inside[heads]

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 from cornerman.llm import decontaminate as dc
 
@@ -69,3 +70,39 @@ def test_documents_shorter_than_the_item(spark, corpus):
     benchmark = spark.createDataFrame([(4, " ".join(item))], "item_id long, text string")
     found = {r.doc_id: (round(r.similarity, 3), r.first_word, r.n_words) for r in dc.contaminated(docs, benchmark).collect()}
     assert found == {1: (0.982, 0, 59), 2: (0.964, 0, 58), 3: (0.821, 0, 50)}
+
+
+def test_other_scripts_quotes_and_short_items(corpus, spark):
+    """Random characters and words, made up for the test."""
+    rng = random.Random(4)
+    chinese = "".join(chr(rng.randrange(0x4E00, 0x9FFF)) for _ in range(60))
+    quoted = " ".join(f'"{a}" {b}' for a, b in zip(prose(rng, 20), prose(rng, 20)))
+    items = [(1, chinese), (2, quoted), (3, "four words, no more"), (4, "?!")]
+    curly = "".join(chr(0x201C) if c == '"' and k % 2 else chr(0x201D) if c == '"' else c for k, c in enumerate(quoted))
+    docs = corpus(
+        (1, f"before {chinese}{chr(0x3002)}{chr(0x4E00)} after"), (2, f"so {curly} it is"), (3, "has Four words no more of it"),
+        (4, "four words, no less"), (5, "no more four words"), (6, chinese[:20]), (7, "four words"), (8, "no more"),
+    )
+    found = dc.contaminated(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.first_word) for r in found) == [(1, 1, 1), (2, 2, 1), (3, 3, 1)]
+
+
+def test_same_as_all_windows_against_all_items(corpus, spark):
+    """Edited copies of all degrees, against every window of every document."""
+    rng = random.Random(6)
+    items = [prose(rng, n) for n in (12, 30, 30, 80)]
+    texts = []
+    for k in range(60):
+        copy = [w if rng.random() > (k % 6) / 60 else "changed" for w in items[k % 4]]
+        texts.append([*prose(rng, rng.randrange(90)), *copy, *prose(rng, rng.randrange(20))])
+    grams = lambda w: Counter(tuple(w[i : i + 5]) for i in range(len(w) - 4))
+
+    def best(text, item):
+        own, n = grams(item), len(item)
+        windows = [grams(text[i : i + n]) for i in range(max(1, len(text) - n + 1))]
+        return max((w & own).total() / (w | own).total() for w in windows)
+
+    want = {(k, i) for k, t in enumerate(texts) for i, item in enumerate(items) if best(t, item) >= 0.8}
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in dc.contaminated(corpus(*enumerate(map(" ".join, texts))), benchmark).collect()}
+    assert found == want and len(want) > 15
