@@ -146,7 +146,8 @@ def with_quality(docs: DataFrame, model: Model, text: str = "text", name: str =
     scored by the statistics of an empty text."""
     ship_package(docs.sparkSession)
     # Kept apart from the rules, which would each run the Python function again.
-    return docs.withColumn("_s", text_statistics(F.col(text))).withColumn(name, score_column(model, "_s")).drop("_s")
+    own = "_text_statistics"
+    return docs.withColumn(own, text_statistics(F.col(text))).withColumn(name, score_column(model, own)).drop(own)
 
 
 def learned_quality(docs: DataFrame, labels: DataFrame) -> Model:
