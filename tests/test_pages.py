@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from cornerman.plans import extract, refresh
 from cornerman.sources.html import parse_html, select, table_rows
 from cornerman.sources.schemas import BOUT_HISTORY_COLUMNS
+from cornerman.sources.table_set import TableSet
 from cornerman.plans import extract as X
 from cornerman.streaming.refresh_stream import run_refresh_stream
 
@@ -35,7 +36,7 @@ def test_card_and_bout_extraction(spark):
     cards = extract.card_links(crawl).orderBy("pos").collect()
     assert [r["card_url"] for r in cards] == [P.CARD_NEW, P.CARD_OLD, P.CARD_LATER]
     assert all(r["page_id"] == 3 for r in cards)
-    parsed_cards = extract._parsed_cards(crawl)
+    parsed_cards = extract.parsed_cards(crawl)
     assert [tuple(r) for r in extract.card_dates(parsed_cards).collect()] == [(P.CARD_NEW, "April 08, 2023")]
     links = extract.bout_links(parsed_cards).orderBy("pos").collect()
     assert [r["bout_url"] for r in links] == [P.BOUT_X, P.BOUT_X, P.BOUT_Y]
@@ -113,9 +114,14 @@ def test_stream_equals_batch(spark, scratch):
         pdf["fetched_at"] = pdf["fetched_at"].dt.tz_localize("UTC")
         pdf.to_parquet(os.path.join(landing, f"part{i:03d}.parquet"), coerce_timestamps="us")
     base = _stored_history(spark)
-    added = run_refresh_stream(
-        spark, landing, base, os.path.join(scratch, "state"), file_glob="*.parquet", input_closed=True
+    tables = TableSet(spark, os.path.join(scratch, "tables"))
+    with tables.update() as first:
+        first.replace("bout_history", base)
+    run_refresh_stream(
+        spark, landing, tables, os.path.join(scratch, "progress"), file_glob="*.parquet", input_closed=True
     )
+    last = base.agg(F.max("batch_id")).first()[0]
+    added = tables.read("bout_history").filter(F.col("batch_id") > last)
     batch = refresh.refresh_bouts(P.crawl_table(spark, fetches), base).rows
     cols = [c for c in BOUT_HISTORY_COLUMNS if c not in ("batch_id", "card_pos")]
     assert sorted(map(tuple, added.select(cols).collect())) == sorted(map(tuple, batch.select(cols).collect()))

@@ -69,7 +69,7 @@ def test_strike_quantiles(spark):
 
 def test_links_still_to_fetch(spark):
     crawl = P.crawl_table(spark, [*P.refresh_fetches()[:5], (7, P.BOUT_Y, 50, 500, "error")])
-    links = extract.bout_links(extract._parsed_cards(crawl))
+    links = extract.bout_links(extract.parsed_cards(crawl))
     got = _rows(extract.unresolved_links(crawl, extract.card_links(crawl), links))
     assert got == [(P.CARD_OLD, "card"), (P.CARD_LATER, "card"), (P.BOUT_Y, "bout")]
 
