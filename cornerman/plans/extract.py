@@ -9,12 +9,15 @@ Filters on the URL run before parsing and reach the parquet scan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cornerman.functions import columns as C
 from cornerman.operators.ordinal import materialize, rank_within
 from cornerman.operators.relational import unseen
+from cornerman.operators.reshape import mirror_sides
 from cornerman.session import shuffle_partitions
 from cornerman.sources.html import parse_pages
 from cornerman.sources.schemas import INDEX_URL, ODDS_SEARCH_PREFIX, SIDE_STAT_COLUMNS
@@ -159,10 +162,12 @@ def _sides(cell: Column, newline: str) -> tuple[Column, Column]:
     return clean(first), clean(second)
 
 
-def stat_columns(cells: Column, newline: str = "") -> list[Column]:
-    """The 26 typed per-side statistics from a row's first ten cells."""
+def stat_columns(cells: Column, newline: str = "", layout: Sequence[str] = CELL_ORDER) -> list[Column]:
+    """The 26 typed per-side statistics from a row's cells. ``layout`` names
+    the cells in order: those of ``CELL_ORDER`` in any order, and other names
+    for cells to pass over. Statistics that it lacks are null."""
     side: dict[int, dict[str, Column]] = {1: {}, 2: {}}
-    for i, name in enumerate(CELL_ORDER):
+    for i, name in enumerate(layout):
         s1, s2 = _sides(F.get(cells, i), newline)
         for s, v in ((1, s1), (2, s2)):
             if name == "fighter":
@@ -176,7 +181,7 @@ def stat_columns(cells: Column, newline: str = "") -> list[Column]:
             else:
                 side[s][name] = C.whole_number(v)
     return [
-        side[s][c].alias(f"fighter_{s}_{c}") for s in (1, 2) for c, _t in SIDE_STAT_COLUMNS
+        side[s].get(c, F.lit(None).cast(t)).alias(f"fighter_{s}_{c}") for s in (1, 2) for c, t in SIDE_STAT_COLUMNS
     ]
 
 
@@ -226,7 +231,7 @@ def outcome_columns() -> list[Column]:
     ]
 
 
-def _prepared(parsed: DataFrame) -> DataFrame:
+def _prepared(parsed: DataFrame, *more: Column) -> DataFrame:
     """Pull the pieces each bout job needs out of the parsed arrays once, so
     the many output columns do not repeat the array lookups."""
     # Rows are padded with nulls to the table's width; only real cells count.
@@ -236,16 +241,48 @@ def _prepared(parsed: DataFrame) -> DataFrame:
     return parsed.select(
         "url",
         totals.alias("_row"),
+        _table(1).getField("header").alias("_header"),
         rounds.alias("_rounds"),
         _detail_pairs().alias("_details"),
         F.get("persons", 0).getField("text").alias("_persons"),
         F.get("titles", 0).getField("text").alias("_title"),
+        *more,
     )
 
 
-def bout_totals(parsed: DataFrame) -> DataFrame:
+def bout_totals(parsed: DataFrame, layout: Sequence[str] = CELL_ORDER) -> DataFrame:
+    """Both fighters' totals; ``layout`` as in ``stat_columns``."""
+    prep = _prepared(parsed).filter(F.col("_row").isNotNull())
+    return prep.select("url", *stat_columns(F.col("_row"), layout=layout))
+
+
+def bout_control(parsed: DataFrame) -> DataFrame:
+    """Each side's guard passes, reversals and seconds in control, found by
+    the header of their column: the site has changed what its last columns
+    hold. A column that the table lacks, or other text, gives null."""
     prep = _prepared(parsed).filter(F.col("_row").isNotNull())
-    return prep.select("url", *stat_columns(F.col("_row")))
+    prep = prep.withColumn("_header", F.transform("_header", F.lower))
+
+    def under(header: str) -> tuple[Column, Column]:
+        place = F.array_position("_header", header)
+        return _sides(F.when(place > 0, F.get("_row", (place - 1).cast("int"))), "")
+
+    def seconds(clock: Column) -> Column:
+        minutes, rest = F.split_part(clock, F.lit(":"), F.lit(1)), F.split_part(clock, F.lit(":"), F.lit(2))
+        return F.when(
+            clock.rlike("^[0-9]+:[0-5][0-9]$"), (minutes.try_cast("long") * 60 + rest.try_cast("long")).try_cast("int")
+        )
+
+    def typed(header: str, read) -> tuple[Column, Column]:
+        first, second = under(header)
+        return read(first), read(second)
+
+    return mirror_sides(prep, ["url"], {
+        "fighter": _sides(F.get("_row", 0), ""),
+        "passes": typed("pass", C.whole_number),
+        "reversals": typed("rev.", C.whole_number),
+        "control_seconds": typed("ctrl", seconds),
+    })
 
 
 def bout_details(parsed: DataFrame) -> DataFrame:
@@ -256,14 +293,21 @@ def bout_outcome(parsed: DataFrame) -> DataFrame:
     return _prepared(parsed).select("url", *outcome_columns())
 
 
-def bout_summary(parsed: DataFrame) -> DataFrame:
+def bout_results(parsed: DataFrame, **more: Column) -> DataFrame:
+    """Both sides' results of each bout page with a usable first table, with
+    ``more`` columns taken from the parsed page."""
+    prep = _prepared(parsed, *[c.alias(name) for name, c in more.items()]).filter(F.col("_row").isNotNull())
+    return prep.select("url", *outcome_columns()[:2], *more)
+
+
+def bout_summary(parsed: DataFrame, layout: Sequence[str] = CELL_ORDER) -> DataFrame:
     """Totals, details and outcome of each bout page with a usable first
     table, side by side (one parse, so no join)."""
     prep = _prepared(parsed).filter(F.col("_row").isNotNull())
-    return prep.select("url", *stat_columns(F.col("_row")), *details_columns(), *outcome_columns())
+    return prep.select("url", *stat_columns(F.col("_row"), layout=layout), *details_columns(), *outcome_columns())
 
 
-def round_stats(parsed: DataFrame) -> DataFrame:
+def round_stats(parsed: DataFrame, layout: Sequence[str] = CELL_ORDER) -> DataFrame:
     """A row per round from each bout page's second table, with the bout's
     details and outcome repeated."""
     base = _prepared(parsed).select(
@@ -275,7 +319,7 @@ def round_stats(parsed: DataFrame) -> DataFrame:
     return base.select(
         "url",
         (F.col("_pos") + 1).cast("int").alias("round"),
-        *stat_columns(F.col("_row"), newline=" "),
+        *stat_columns(F.col("_row"), newline=" ", layout=layout),
         *detail_names,
     )
 
@@ -361,6 +405,10 @@ def bout_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bout_totals(parse_bout_pages(_crawl(spark, tables_dir)))
 
 
+def bout_control_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bout_control(parse_bout_pages(_crawl(spark, tables_dir)))
+
+
 def bout_details_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bout_details(parse_bout_pages(_crawl(spark, tables_dir)))
 

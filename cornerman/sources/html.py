@@ -208,6 +208,21 @@ def table_rows(table: Node) -> tuple[list[list[str]], int]:
     return [r + [None] * (width - len(r)) for r in rows], width
 
 
+def table_header(table: Node) -> list[str]:
+    """Stripped texts of the first row made only of th cells; nested tables'
+    rows are their own. Empty without such a row."""
+    stack = table.elements()[::-1]
+    while stack:
+        n = stack.pop()
+        if n.tag == "tr":
+            cells = [x for x in n.elements() if x.tag in ("td", "th")]
+            if cells and all(x.tag == "th" for x in cells):
+                return [x.text().strip() for x in cells]
+        elif n.tag != "table":
+            stack.extend(n.elements()[::-1])
+    return []
+
+
 NODE = T.StructType(
     [
         T.StructField("text", T.StringType()),
@@ -218,6 +233,7 @@ NODE = T.StructType(
 TABLE = T.StructType(
     [
         T.StructField("table_no", T.IntegerType()),
+        T.StructField("header", T.ArrayType(T.StringType())),
         T.StructField("rows", T.ArrayType(T.ArrayType(T.StringType()))),
     ]
 )
@@ -237,7 +253,8 @@ def _page_record(html, selectors: dict[str, str], tables: dict[str, str | None])
         else:
             found = [t for s in select(root, scope) for t in s.iter() if t.tag == "table"]
         rec[name] = [
-            {"table_no": i + 1, "rows": table_rows(t)[0]} for i, t in enumerate(found)
+            {"table_no": i + 1, "header": table_header(t), "rows": table_rows(t)[0]}
+            for i, t in enumerate(found)
         ]
     return rec
 
@@ -259,7 +276,8 @@ def parse_pages(
 ) -> DataFrame:
     """One parse per page: for each named selector an array of matching
     elements (text, href, class) in document order, and for each named table
-    scope (``None`` for the whole page) an array of its tables' body rows.
+    scope (``None`` for the whole page) an array of its tables' headers and
+    body rows.
     The ``html`` column is dropped. Parsing is the costly step and runs in as
     many tasks as ``pages`` has partitions."""
     from functools import partial
