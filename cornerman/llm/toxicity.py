@@ -1,8 +1,9 @@
 """Toxic passages as maximum-scoring segments of token log-odds.
 
 A word's score is the log-odds of meeting it in toxic rather than clean
-labelled documents. A Dirichlet prior, centred on the words' overall shares,
-keeps rare words near zero. Words that do not speak for toxicity cost a little
+labelled documents. A Dirichlet prior, which adds the same few occurrences to
+every word in the proportion of toxic to clean documents, keeps rare words near
+zero. Words that do not speak for toxicity cost a little
 each, and one linear scan finds every stretch of words whose score no shorter
 or longer stretch beats. How high the best stretch of a clean text of a given
 length reaches follows an extreme-value distribution, fitted on documents
