@@ -110,8 +110,9 @@ def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, np.n
         row = end
 
 
-def words(texts: pa.Array, apart: bool = False) -> Iterator[Words]:
-    """Hashes of the lower-cased words of each row, in order.
+def words(texts: pa.Array, apart: bool = False, most_bytes: int | None = None) -> Iterator[Words]:
+    """Hashes of the lower-cased words of each row, in order; with
+    ``most_bytes`` words that begin with the same so many bytes are equal.
 
     Characters beyond ASCII all belong to words, unless they are told
     ``apart``: then punctuation of any script parts words, and each character
@@ -137,7 +138,11 @@ def words(texts: pa.Array, apart: bool = False) -> Iterator[Words]:
             continue
         first = np.cumsum(length) - length
         place = np.arange(int(length.sum())) - np.repeat(first, length)
-        summed = np.add.reduceat(data[inside].astype(U64) * _IN_WORD[place & 255], first)
+        hashed = data[inside].astype(U64) * _IN_WORD[place & 255]
+        if most_bytes is not None:
+            hashed[place >= most_bytes] = 0
+            length = np.minimum(length, most_bytes)
+        summed = np.add.reduceat(hashed, first)
         row = np.searchsorted(at, starts, "right") - 1
         yield Words(
             first_row, row, mix(summed + length.astype(U64)), np.searchsorted(starts, at, "left")

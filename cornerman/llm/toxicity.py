@@ -3,12 +3,16 @@
 A word's score is the log-odds of meeting it in toxic rather than clean
 labelled documents. A Dirichlet prior, which adds the same few occurrences to
 every word in the proportion of toxic to clean documents, keeps rare words near
-zero. Words that do not speak for toxicity cost a little
+zero. The beginnings of long words are counted like words of their own, and a
+word scores as high as the best of them, so that a rare inflection or compound
+is known by its stem. Words that do not speak for toxicity cost a little
 each, and one linear scan finds every stretch of words whose score no shorter
-or longer stretch beats. How high the best stretch of a clean text of a given
-length reaches follows an extreme-value distribution, fitted on documents
-that the word scores were not learned from; a text's score compares its best
-stretch with that.
+or longer stretch beats. Several such passages tell more than one: the best
+counts in full, the second half, the third a third, so that the sum grows with
+the length of a clean text no faster than its best passage does. How high clean
+texts of a given length reach follows an extreme-value distribution, fitted on
+documents that the word scores were not learned from; a text's score compares
+its own sum with that.
 """
 
 from __future__ import annotations
@@ -24,30 +28,32 @@ from pyspark.sql import functions as F
 
 from cornerman.llm.labels import labelled_sample
 from cornerman.llm.tables import in_fold, read_corpus
-from cornerman.llm.text import words
+from cornerman.llm.text import Words, words
 from cornerman.operators.ordinal import materialize
 from cornerman.session import ship_package
 
 #: The most labelled documents to learn from.
 LABELLED = 40_000
+#: Bytes of the beginnings that count besides the whole word.
+BEGINNINGS = (7, 8)
 #: Occurrences that the prior counts for each word.
-PRIOR = 10.0
+PRIOR = 5.0
 #: Log-odds that a word must exceed to speak for toxicity, and the cost of
 #: each other word within a passage.
-CLEAR, GAP = 1.5, 0.1
-#: A text scores one half where clean documents with as good a passage come to
+CLEAR, GAP = 2.0, 0.1
+#: A text scores one half where clean documents with as good passages come to
 #: this share of the toxic ones.
 FALSE_SHARE = 0.05
-#: The narrowest spread assumed for the best passages of clean texts.
+#: The narrowest spread assumed for the passages of clean texts.
 NARROW = 0.1
 
 PASSAGES = "array<struct<first_word: int, n_words: int, score: double>>"
 
 
 class Model(NamedTuple):
-    """Word hashes in order with their scores, and the distribution of the
-    best passage: its place for a text of one word, its spread, and how many
-    clean documents there are for each toxic one."""
+    """Hashes of words and beginnings in order with their scores, and the
+    distribution of clean texts' passages: its place for a text of one word,
+    its spread, and how many clean documents there are for each toxic one."""
 
     words: np.ndarray
     scores: np.ndarray
@@ -80,15 +86,21 @@ def segments(at: np.ndarray, scores: np.ndarray, gap: float = GAP) -> list[tuple
     return [(a, b, end - start) for a, b, start, end in found]
 
 
+def _words(texts: pa.Array) -> Iterator[tuple[Words, ...]]:
+    """The words of consecutive rows: whole, and cut to each beginning."""
+    return zip(*(words(texts, most_bytes=n) for n in (None, *BEGINNINGS)))
+
+
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many toxic and clean documents of a batch hold each word."""
+    """How many toxic and clean documents of a batch hold each word or beginning."""
     for batch in batches:
         parts = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
         toxic = pc.greater(batch.column("label"), 0.5)
         for k, rows in enumerate((toxic, pc.invert(toxic))):
-            for w in words(batch.filter(rows).column("text")):
-                order = np.lexsort((w.hash, w.row))
-                h, r = w.hash[order], w.row[order]
+            for forms in _words(batch.filter(rows).column("text")):
+                h, r = np.concatenate([w.hash for w in forms]), np.concatenate([w.row for w in forms])
+                order = np.lexsort((h, r))
+                h, r = h[order], r[order]
                 new = np.ones(len(h), bool)
                 new[1:] = (h[1:] != h[:-1]) | (r[1:] != r[:-1])
                 parts[k].append(h[new])
@@ -103,21 +115,31 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def _passages(model: Model, texts: pa.Array) -> Iterator[tuple[int, int, list[tuple[int, int, float]]]]:
     """``(row, words, segments)`` of the rows with words."""
-    for w in words(texts):
-        at = np.minimum(np.searchsorted(model.words, w.hash), max(0, len(model.words) - 1))
-        hits = np.flatnonzero(model.words[at] == w.hash) if len(model.words) else np.zeros(0, int)
-        scores, edges = model.scores[at[hits]] if len(hits) else np.zeros(0), np.searchsorted(hits, w.bounds)
+    for forms in _words(texts):
+        w = forms[0]
+        highest = np.zeros(len(w.hash))
+        for form in forms if len(model.words) else ():
+            at = np.minimum(np.searchsorted(model.words, form.hash), len(model.words) - 1)
+            highest = np.maximum(highest, np.where(model.words[at] == form.hash, model.scores[at], 0.0))
+        hits = np.flatnonzero(highest)
+        scores, edges = highest[hits], np.searchsorted(hits, w.bounds)
         for row in np.flatnonzero(np.diff(w.bounds)):
             own = slice(edges[row], edges[row + 1])
             found = segments(hits[own] - w.bounds[row], scores[own]) if own.stop > own.start else []
             yield w.first_row + int(row), int(w.bounds[row + 1] - w.bounds[row]), found
 
 
-def _best(model: Model, texts: pa.Array) -> np.ndarray:
-    """Score of the best segment, less what its text's length explains."""
+def _together(found: list[tuple[int, int, float]]) -> float:
+    """Scores of all segments of a text, each divided by its rank."""
+    scores = np.sort([s for _, _, s in found])[::-1]
+    return float((scores / np.arange(1, len(scores) + 1)).sum())
+
+
+def _reach(model: Model, texts: pa.Array) -> np.ndarray:
+    """Score of all segments, less what their text's length explains."""
     out = np.full(len(texts), -np.inf)
     for row, n, found in _passages(model, texts):
-        out[row] = max((s for _, _, s in found), default=0.0) - model.spread * np.log(n)
+        out[row] = _together(found) - model.spread * np.log(n)
     return out
 
 
@@ -154,13 +176,13 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", most: int = LA
     model = Model(hashes[order], lexicon["score"].to_numpy()[order], spread=NARROW, odds=odds)
 
     @F.arrow_udf("double")
-    def best(texts: pa.Array) -> pa.Array:
-        return pa.array(_best(model, texts))
+    def reach(texts: pa.Array) -> pa.Array:
+        return pa.array(_reach(model, texts))
 
-    clean = sample.filter("calibrating and label < 0.5").select(best("text").alias("best"))
+    clean = sample.filter("calibrating and label < 0.5").select(reach("text").alias("reach"))
     deviation, high = (
-        clean.filter(F.col("best") > float("-inf"))
-        .agg(F.stddev("best"), F.percentile_approx("best", 0.99, 10_000))
+        clean.filter(F.col("reach") > float("-inf"))
+        .agg(F.stddev("reach"), F.percentile_approx("reach", 0.99, 10_000))
         .first()
     )
     if high is None:
@@ -172,13 +194,12 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", most: int = LA
 
 
 def with_toxicity(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
-    """Add ``score`` (0 to 1, higher is more toxic) and ``passages``, the
-    toxic stretches of each text that a clean text of its length would rarely
-    hold. Texts that are null or have no word score 0 and hold none."""
+    """Add ``score`` (0 to 1, higher is more toxic) and ``passages``: where a
+    text scores one half or more, all stretches that speak for it. Texts that are null or have no word score 0 and hold none."""
     ship_package(docs.sparkSession)
 
     def likely(score: float, n: int) -> float:
-        """Falls from 1 as more clean documents have as good a passage."""
+        """Falls from 1 as more clean documents have as good passages."""
         reach = (score - model.spread * np.log(n) - model.place) / model.spread
         clean = model.odds * -np.expm1(-np.exp(-max(reach, -50.0)))
         return 0.5 ** (clean / FALSE_SHARE)
@@ -190,12 +211,9 @@ def with_toxicity(docs: DataFrame, model: Model, text: str = "text") -> DataFram
             scores, passages = np.zeros(len(texts)), [[] for _ in range(len(texts))]
             for row, n, found in _passages(model, texts):
                 if found:
-                    scores[row] = likely(max(s for _, _, s in found), n)
-                    passages[row] = [
-                        {"first_word": a, "n_words": b - a + 1, "score": s}
-                        for a, b, s in found
-                        if likely(s, n) >= 0.5
-                    ]
+                    scores[row] = likely(_together(found), n)
+                if scores[row] >= 0.5:
+                    passages[row] = [{"first_word": a, "n_words": b - a + 1, "score": s} for a, b, s in found]
             yield pa.StructArray.from_arrays([pa.array(scores), pa.array(passages, kind)], names=["score", "passages"])
 
     return (

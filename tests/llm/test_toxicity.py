@@ -55,6 +55,24 @@ def test_held_out_labels(spark):
     assert all(r.score < 0.5 and r.passages == [] for r in toxicity.with_toxicity(odd, model).collect())
 
 
+def test_rare_forms_are_known_by_their_stem(spark):
+    rng = random.Random(2)
+    vocabulary = [f"w{n}" for n in range(500)]
+    rows = []
+    for i in range(600):
+        words = rng.choices(vocabulary, k=40)
+        if i % 4 == 0:
+            # No two documents hold the same form.
+            words.insert(rng.randrange(40), f"grumblor{i}en")
+        rows.append((i, " ".join(words), int(i % 4 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(docs, docs.select("doc_id", "toxic"))
+    unseen = spark.createDataFrame([("w1 w2 grumblorisch w3",), ("w1 w2 grumpy w3",)], "text string")
+    first, second = toxicity.with_toxicity(unseen, model).collect()
+    assert first.score >= 0.5 and [(p.first_word, p.n_words) for p in first.passages] == [(2, 1)]
+    assert second.score < 0.5
+
+
 def test_no_labels(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     model = toxicity.fit(docs, spark.createDataFrame([], "doc_id long, toxic int"))
