@@ -155,7 +155,8 @@ def best_in_bands(anchors: DataFrame, candidates: DataFrame, size: int, same: bo
     # Few candidates are spread too, so that no core waits for another.
     n_candidates = max(1, ceil(n / CANDIDATES), min(shuffle_partitions(candidates.sparkSession), n // 2048))
     part = lambda salt, n: F.pmod(F.xxhash64(F.lit(salt), "id"), F.lit(n))
-    grid = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    # Longs, as shares are: keys of two types would send a cell's sides to different tasks.
+    grid = lambda n: F.explode(F.expr(f"sequence(0L, {n - 1}L)"))
     # Every cell gets its share of each table, whatever the labels.
     left = anchors.withColumns({"a": part(1, n_anchors), "c": grid(n_candidates)})
     # New names keep apart what both sides take from one table.
