@@ -1,10 +1,16 @@
-"""Deletion-neighbourhood signatures computed in vectorised numpy.
-
-For a string ``s`` of length ``L`` the signatures are 64-bit polynomial
-hashes of ``s`` and of every string obtained by deleting one or two of its
-characters (``1 + L + L(L-1)/2`` values). Two strings within Levenshtein or
-OSA distance 2 always share one, since a substitution or an adjacent swap is
-one deletion on each side and an insertion is one deletion on the other.
+"""Signatures by which strings a few edits apart find each other, in numpy.
+
+For one edit, the signatures are 64-bit polynomial hashes of a string and of
+every string left by deleting one character. For two edits that would take all
+pairs of characters, hundreds of signatures, so most strings are cut instead:
+two pieces of equal size at each end, with a character between pieces, so that
+no edit, not even a swap, damages two of them. Of two edits, either both leave
+the two pieces of one end whole and in place, or each leaves a piece of its own
+end, moved by a character at most. ``piece_hashes`` has these pairs of pieces.
+They are common where many strings share a part; such strings are then told
+apart by ``variant_hashes``, with up to two characters deleted.
+
+Two strings within Levenshtein or OSA distance 2 always share a signature.
 Hash collisions only add candidates, which are checked exactly later.
 
 Strings of one length are hashed together as a 2-D array of code points, a
@@ -15,11 +21,14 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 
 _BASE = np.uint64(0x100000001B3)
+#: Odd factors that spread hashes over all bits.
+_MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 #: Signatures hashed at a time.
 BLOCK = 1 << 20
 
@@ -47,15 +56,21 @@ def _deleted_pairs(length: int, most: int) -> Iterator[tuple[np.ndarray, np.ndar
         yield first, np.arange(len(first)) - np.repeat(np.cumsum(n) - n, n) + first + 1
 
 
+def _prefixes(c: np.ndarray) -> np.ndarray:
+    """Hashes of the first 0, 1, ... characters of each row of codes."""
+    P = np.zeros((len(c), c.shape[1] + 1), dtype=np.uint64)
+    for k in range(c.shape[1]):
+        P[:, k + 1] = P[:, k] * _BASE + c[:, k]
+    return P
+
+
 def variant_hashes(strings: list[str], length: int, depth: int) -> Iterator[np.ndarray]:
     """Signatures of ``strings`` of one ``length``, a row for each string, in
     blocks of columns."""
     n, L = len(strings), length
     c = _codes(strings, L) if L else np.zeros((n, 0), dtype=np.uint64)
     power = _powers(L + 1)
-    P = np.zeros((n, L + 1), dtype=np.uint64)
-    for k in range(L):
-        P[:, k + 1] = P[:, k] * _BASE + c[:, k]
+    P = _prefixes(c)
 
     def sub(a, b):
         # hash of s[a:b] for index arrays a, b (same shape)
@@ -74,8 +89,54 @@ def variant_hashes(strings: list[str], length: int, depth: int) -> Iterator[np.n
             )
 
 
-def signature_batches(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
-    """``mapInArrow`` body: (kid bigint, s string) to (kid bigint, sig bigint)."""
+def piece_size(length: int) -> int:
+    """Characters in each of a string's four pieces; 0 if it is too short."""
+    return max(0, (length - 3) // 4)
+
+
+def piece_hashes(strings: list[str], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of pairs of pieces of ``strings`` of one ``length``, a row for
+    each string, and which columns are its pieces as they stand. The others
+    are where the pieces of a string up to two edits away may be."""
+    n, L = len(strings), length
+    P = _prefixes(_codes(strings, L) if L else np.zeros((n, 0), dtype=np.uint64))
+    power = _powers(L + 1)
+    near, still, out, own = (-1, 0, 1), (0,), [], []
+    # Pairs of pieces, how far an edit may have moved each, and how many edits
+    # that may lie elsewhere.
+    pairs = [(0, 1, still, still, 2), (2, 3, still, still, 2), (0, 3, still, still, 2)]
+    pairs += [(0, 2, still, near, 1), (1, 3, near, still, 1), (1, 2, near, near, 0)]
+    lengths = range(max(0, L - 2), L + 3)
+    for q in sorted({piece_size(m) for m in lengths}):
+        grown = [L - m for m in lengths if piece_size(m) == q]
+
+        def piece(k: int, move: int) -> np.ndarray:
+            start = (0, q + 1 + move, L - 2 * q - 1 - move, L - q)[k]
+            return P[:, start + q] - P[:, start] * power[q] if q else P[:, 0]
+
+        for i, j, moves, others, free in pairs:
+            for a, b in product(moves, others):
+                if min(abs(g - a - b) for g in grown) > free:
+                    continue
+                salt = _MIX[2:] * np.uint64((q * 4 + i) * 4 + j)
+                mixed = (piece(i, a) * _MIX[0] + piece(j, b)) * _MIX[1] + salt
+                out.append(mixed ^ (mixed >> np.uint64(31)))
+                own.append(a == b == 0 and q == piece_size(L))
+    return np.stack(out, axis=1), np.array(own)
+
+
+def letter_bits(strings: list[str], length: int) -> np.ndarray:
+    """64 bits, each telling whether its characters occur an odd number of
+    times. An edit changes two of them at most."""
+    if not length:
+        return np.zeros(len(strings), np.uint64)
+    bit = (_codes(strings, length) * _MIX[0]) >> np.uint64(58)
+    return np.bitwise_xor.reduce(np.uint64(1) << bit, axis=1)
+
+
+def signature_batches(batches: Iterator[pa.RecordBatch], depth: int, pieces: bool) -> Iterator[pa.RecordBatch]:
+    """``mapInArrow`` body: (kid bigint, s string) to (kid bigint, sig bigint,
+    own boolean, letters bigint), by ``piece_hashes`` or by ``variant_hashes``."""
     for batch in batches:
         kids = batch.column("kid").to_pylist()
         strs = batch.column("s").to_pylist()
@@ -84,12 +145,20 @@ def signature_batches(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator
             if s is not None:
                 groups[len(s)].append(idx)
         for length, idxs in groups.items():
-            together = max(1, BLOCK // (1 + length * length))
+            together = max(1, BLOCK // (64 + length * (1 if pieces else length)))
             for at in range(0, len(idxs), together):
                 part = idxs[at : at + together]
                 k = np.asarray([kids[i] for i in part], dtype=np.int64)
-                for h in variant_hashes([strs[i] for i in part], length, depth):
+                texts = [strs[i] for i in part]
+                letters = letter_bits(texts, length).view(np.int64)
+                found = [piece_hashes(texts, length)] if pieces else ((h, True) for h in variant_hashes(texts, length, depth))
+                for h, own in found:
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.repeat(k, h.shape[1])), pa.array(h.reshape(-1).view(np.int64))],
-                        names=["kid", "sig"],
+                        [
+                            pa.array(np.repeat(k, h.shape[1])),
+                            pa.array(np.ascontiguousarray(h).reshape(-1).view(np.int64)),
+                            pa.array(np.broadcast_to(own, h.shape).reshape(-1)),
+                            pa.array(np.repeat(letters, h.shape[1])),
+                        ],
+                        names=["kid", "sig", "own", "letters"],
                     )

@@ -9,7 +9,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cornerman.functions.distance import osa
-from cornerman.functions.signatures import variant_hashes
+from cornerman.functions.signatures import letter_bits, piece_hashes, variant_hashes
+from cornerman.operators import fuzzy
 from cornerman.operators.fuzzy import fuzzy_left_join, matching_key_pairs
 from cornerman.plans import odds
 
@@ -36,6 +37,31 @@ def test_close_strings_share_a_signature(a, b):
         assert sa & sb
 
 
+def _edited(s, edits):
+    """``s`` after edits that each take a place and a kind."""
+    for at, kind in edits:
+        i = at % (len(s) + 1)
+        if kind == 0:
+            s = s[:i] + "x" + s[i:]
+        elif kind == 1:
+            s = s[:i] + s[i + 1 :]
+        elif kind == 2:
+            s = s[:i] + "y" + s[i + 1 :]
+        else:
+            s = s[:i] + s[i : i + 2][::-1] + s[i + 2 :]
+    return s
+
+
+@settings(max_examples=3000, deadline=None)
+@given(st.text("abcdeé ", max_size=40), st.lists(st.tuples(st.integers(0, 40), st.integers(0, 3)), max_size=2))
+def test_close_strings_share_two_pieces(a, edits):
+    b = _edited(a, edits)
+    if osa(a, b) <= 2:
+        (x, own), (y, _) = piece_hashes([a], len(a)), piece_hashes([b], len(b))
+        assert set(x[0, own].tolist()) & set(y[0].tolist())
+        assert int(letter_bits([a], len(a))[0] ^ letter_bits([b], len(b))[0]).bit_count() <= 4
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.text("abc", max_size=7), st.text("abc", max_size=7), st.integers(0, 3))
 def test_capped_osa(a, b, cap):
@@ -76,6 +102,21 @@ def test_blocked_join_equals_all_pairs(spark):
         assert {(r["l"], r["r"], r["distance"]) for r in got} == want
 
 
+def test_crowds_are_matched_too(spark, monkeypatch):
+    monkeypatch.setattr(fuzzy, "SHARE", 1)
+    monkeypatch.setattr(fuzzy, "CROWD", 3)
+    left, right = _names(120, 5), _names(90, 6)
+    ldf, rdf = (spark.createDataFrame([(s,) for s in x], f"{c} string") for x, c in ((left, "l"), (right, "r")))
+    got = {tuple(r) for r in matching_key_pairs(ldf, rdf, 2).select("l", "r", "distance").collect()}
+    assert got == {(a, b, osa(a, b)) for a in left for b in right if osa(a, b) <= 2}
+
+
+def test_few_signatures_for_each_string():
+    """What is shuffled for a matchup of 27 characters, whose deletions are 379."""
+    sigs, own = piece_hashes(["Teodor Vashkin Bo Nussaste."], 27)
+    assert sigs.shape[1] <= 30 and own.sum() == 6
+
+
 def test_cheaper_join_never_wrong(spark):
     left = _names(150, 3)
     right = _names(150, 4)
