@@ -2,9 +2,11 @@
 
 import os
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from cornerman.plans import extract, refresh
+from cornerman.sources import html
 from cornerman.sources.html import parse_html, select, table_rows
 from cornerman.sources.schemas import BOUT_HISTORY_COLUMNS
 from cornerman.sources.table_set import TableSet
@@ -15,6 +17,19 @@ import pages as P
 from helpers import bout, history_rows
 
 
+def test_few_parsed_pages_are_held_at_once(monkeypatch):
+    parsed = []
+    real = html._page_record
+    monkeypatch.setattr(html, "_page_record", lambda *a: parsed.append(1) or real(*a))
+    batch = pd.DataFrame({"page_id": range(300), "html": ["<ul><li>a<li>b</ul>"] * 300})
+    parts = html._parse_batches([batch], ["page_id"], {"items": "li:first-child"}, {})
+    first = next(parts)
+    assert len(parsed) == len(first) == html.PAGES < 300
+    rest = pd.concat([first, *parts])
+    assert list(rest["page_id"]) == list(range(300))
+    assert all([n["text"] for n in items] == ["a"] for items in rest["items"])
+
+
 def test_parser_reads_like_a_browser():
     html = (
         "<div id='page-content'><p>one<p>two &amp; <b>three</b>"
