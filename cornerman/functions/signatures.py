@@ -8,7 +8,8 @@ no edit, not even a swap, damages two of them. Of two edits, either both leave
 the two pieces of one end whole and in place, or each leaves a piece of its own
 end, moved by a character at most. ``piece_hashes`` has these pairs of pieces.
 They are common where many strings share a part; such strings are then told
-apart by ``variant_hashes``, with up to two characters deleted.
+apart by ``rest_hashes``: what the shared pieces leave of them, with up to two
+characters deleted.
 
 Two strings within Levenshtein or OSA distance 2 always share a signature.
 Hash collisions only add candidates, which are checked exactly later.
@@ -40,6 +41,8 @@ def _powers(n: int) -> np.ndarray:
 
 
 def _codes(strings: list[str], length: int) -> np.ndarray:
+    if not length:
+        return np.zeros((len(strings), 0), np.uint64)
     buf = "".join(strings).encode("utf-32-le", "surrogatepass")
     arr = np.frombuffer(buf, dtype=np.uint32).astype(np.uint64)
     # +1 keeps code point 0 distinct from an absent character.
@@ -67,8 +70,12 @@ def _prefixes(c: np.ndarray) -> np.ndarray:
 def variant_hashes(strings: list[str], length: int, depth: int) -> Iterator[np.ndarray]:
     """Signatures of ``strings`` of one ``length``, a row for each string, in
     blocks of columns."""
-    n, L = len(strings), length
-    c = _codes(strings, L) if L else np.zeros((n, 0), dtype=np.uint64)
+    return _variants(_codes(strings, length), depth)
+
+
+def _variants(c: np.ndarray, depth: int) -> Iterator[np.ndarray]:
+    """Hashes of each row of codes with up to ``depth`` of them deleted."""
+    n, L = c.shape
     power = _powers(L + 1)
     P = _prefixes(c)
 
@@ -94,14 +101,10 @@ def piece_size(length: int) -> int:
     return max(0, (length - 3) // 4)
 
 
-def piece_hashes(strings: list[str], length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of pairs of pieces of ``strings`` of one ``length``, a row for
-    each string, and which columns are its pieces as they stand. The others
-    are where the pieces of a string up to two edits away may be."""
-    n, L = len(strings), length
-    P = _prefixes(_codes(strings, L) if L else np.zeros((n, 0), dtype=np.uint64))
-    power = _powers(L + 1)
-    near, still, out, own = (-1, 0, 1), (0,), [], []
+def _piece_pairs(length: int) -> Iterator[tuple[int, int, int, int, bool]]:
+    """``(size, pair, first, second, own)`` of each pair of pieces that a string
+    has, or that it may share with one up to two edits away: where both begin."""
+    L, near, still = length, (-1, 0, 1), (0,)
     # Pairs of pieces, how far an edit may have moved each, and how many edits
     # that may lie elsewhere.
     pairs = [(0, 1, still, still, 2), (2, 3, still, still, 2), (0, 3, still, still, 2)]
@@ -110,21 +113,51 @@ def piece_hashes(strings: list[str], length: int) -> tuple[np.ndarray, np.ndarra
     for q in sorted({piece_size(m) for m in lengths}):
         grown = [L - m for m in lengths if piece_size(m) == q]
 
-        def piece(k: int, move: int) -> np.ndarray:
-            start = (0, q + 1 + move, L - 2 * q - 1 - move, L - q)[k]
-            return P[:, start + q] - P[:, start] * power[q] if q else P[:, 0]
+        def start(k: int, move: int) -> int:
+            return (0, q + 1 + move, L - 2 * q - 1 - move, L - q)[k]
 
         for i, j, moves, others, free in pairs:
             for a, b in product(moves, others):
-                if min(abs(g - a - b) for g in grown) > free:
-                    continue
-                salt = _MIX[2:] * np.uint64((q * 4 + i) * 4 + j)
-                mixed = (piece(i, a) * _MIX[0] + piece(j, b)) * _MIX[1] + salt
-                out.append(mixed ^ (mixed >> np.uint64(31)))
-                own.append(a == b == 0 and q == piece_size(L))
+                if min(abs(g - a - b) for g in grown) <= free:
+                    yield q, (q * 4 + i) * 4 + j, start(i, a), start(j, b), a == b == 0 and q == piece_size(L)
+
+
+def piece_hashes(strings: list[str], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of pairs of pieces of ``strings`` of one ``length``, a row for
+    each string, and which columns are its pieces as they stand. The others
+    are where the pieces of a string up to two edits away may be."""
+    P = _prefixes(_codes(strings, length))
+    power = _powers(length + 1)
+    out, own = [], []
+    for q, pair, first, second, as_is in _piece_pairs(length):
+        a, b = (P[:, at + q] - P[:, at] * power[q] if q else P[:, 0] for at in (first, second))
+        mixed = (a * _MIX[0] + b) * _MIX[1] + _MIX[2:] * np.uint64(pair)
+        out.append(mixed ^ (mixed >> np.uint64(31)))
+        own.append(as_is)
     return np.stack(out, axis=1), np.array(own)
 
 
+def rest_hashes(
+    strings: list[str], length: int, shared: list[np.ndarray], own: bool
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each pair of pieces whose hash is among a string's ``shared`` ones,
+    hashes of that pair with the rest of the string, up to two characters of
+    the rest deleted: (places in ``strings``, a row of hashes for each).
+
+    Edits that leave both pieces whole lie in the rest, so strings within two
+    edits that share the pair also share one of these. ``own`` leaves out
+    pieces that are not the string's as they stand."""
+    c = _codes(strings, length)
+    hashes, as_is = piece_hashes(strings, length)
+    wanted = np.stack([np.isin(h, s) for h, s in zip(hashes.view(np.int64), shared)])
+    for k, (q, _, first, second, _) in enumerate(_piece_pairs(length)):
+        rows = np.flatnonzero(wanted[:, k])
+        if len(rows) and (as_is[k] or not own):
+            cut = [i for at in (first, second) for i in range(at, at + q) if 0 <= i < length]
+            for h in _variants(np.delete(c[rows], cut, axis=1), 2):
+                yield rows, (h * _MIX[0]) ^ hashes[rows, k][:, None]
+
+
 def letter_bits(strings: list[str], length: int) -> np.ndarray:
     """64 bits, each telling whether its characters occur an odd number of
     times. An edit changes two of them at most."""
@@ -134,17 +167,41 @@ def letter_bits(strings: list[str], length: int) -> np.ndarray:
     return np.bitwise_xor.reduce(np.uint64(1) << bit, axis=1)
 
 
-def signature_batches(batches: Iterator[pa.RecordBatch], depth: int, pieces: bool) -> Iterator[pa.RecordBatch]:
+def _by_length(strings: list[str | None]) -> dict[int, list[int]]:
+    groups: dict[int, list[int]] = defaultdict(list)
+    for idx, s in enumerate(strings):
+        if s is not None:
+            groups[len(s)].append(idx)
+    return groups
+
+
+def rest_batches(batches: Iterator[pa.RecordBatch], own: bool) -> Iterator[pa.RecordBatch]:
+    """``mapInArrow`` body: (kid bigint, s string, shared array<bigint>) to
+    (kid bigint, sig bigint), by ``rest_hashes``."""
+    for batch in batches:
+        kids = batch.column("kid").to_numpy()
+        strs, shared = batch.column("s").to_pylist(), batch.column("shared").to_pylist()
+        for length, idxs in _by_length(strs).items():
+            together = max(1, BLOCK // (64 + length * length))
+            for at in range(0, len(idxs), together):
+                part = idxs[at : at + together]
+                found = rest_hashes([strs[i] for i in part], length, [np.array(shared[i], np.int64) for i in part], own)
+                for rows, h in found:
+                    sigs = np.ascontiguousarray(h).reshape(-1).view(np.int64)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.repeat(kids[part][rows], h.shape[1])), pa.array(sigs)], names=["kid", "sig"]
+                    )
+
+
+def signature_batches(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
     """``mapInArrow`` body: (kid bigint, s string) to (kid bigint, sig bigint,
-    own boolean, letters bigint), by ``piece_hashes`` or by ``variant_hashes``."""
+    own boolean, letters bigint), by ``piece_hashes`` for two edits and by
+    ``variant_hashes`` for fewer."""
+    pieces = depth == 2
     for batch in batches:
         kids = batch.column("kid").to_pylist()
         strs = batch.column("s").to_pylist()
-        groups: dict[int, list[int]] = defaultdict(list)
-        for idx, s in enumerate(strs):
-            if s is not None:
-                groups[len(s)].append(idx)
-        for length, idxs in groups.items():
+        for length, idxs in _by_length(strs).items():
             together = max(1, BLOCK // (64 + length * (1 if pieces else length)))
             for at in range(0, len(idxs), together):
                 part = idxs[at : at + together]

@@ -3,7 +3,7 @@
 Candidates come from an equi-join on signatures of the distinct key strings of
 each side: hashes of parts that two edits leave whole. Where very many keys of
 both sides share such a part, as all bouts of one fighter do, they are matched
-by their deletion neighbourhoods instead. So the work grows with the number of
+by that part and the deletion neighbourhood of their rest instead. So the work grows with the number of
 distinct keys, not with the product of the two sides, and one shared name (or
 many copies of one row) never forms a block of all-pairs comparisons.
 Candidates are pruned with Spark's JVM ``levenshtein`` and, for OSA, checked
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cornerman.functions.distance import osa_distance
-from cornerman.functions.signatures import signature_batches
+from cornerman.functions.signatures import rest_batches, signature_batches
 from cornerman.operators.ordinal import materialize
 from cornerman.session import ship_package, shuffle_partitions
 
@@ -27,7 +27,9 @@ METHODS = ("osa", "lv")
 
 
 #: A signature is crowded if its keys have more partners than this on average.
-CROWD = 500
+#: Comparing the letters of so many takes about as long as hashing what two
+#: deletions leave of a key, and shuffles far less.
+CROWD = 10_000
 #: Crowds are estimated from one key in so many. The estimate only decides
 #: by which signatures keys are matched; either way all of them are.
 SHARE = 16
@@ -37,13 +39,9 @@ def key_signatures(keys: DataFrame, col: str, depth: int = 2) -> DataFrame:
     """(kid, sig, own, letters) rows: the signatures of each distinct key of
     ``keys(kid, col)``, whose ``kid`` is ``xxhash64`` of the key. Of two keys
     within ``depth`` edits, an ``own`` signature of either is one of the other."""
-    return _signatures(keys, col, depth, depth == 2)
-
-
-def _signatures(keys: DataFrame, col: str, depth: int, pieces: bool) -> DataFrame:
     ship_package(keys.sparkSession)
     return keys.select(F.col("kid"), F.col(col).alias("s")).mapInArrow(
-        partial(signature_batches, depth=depth, pieces=pieces), "kid long, sig long, own boolean, letters long"
+        partial(signature_batches, depth=depth), "kid long, sig long, own boolean, letters long"
     )
 
 
@@ -139,13 +137,19 @@ def matching_key_pairs(
         crowded = _crowded(lsig, rsig)
         near = _sharing(lsig.join(crowded, "sig", "left_anti"), rsig.join(crowded, "sig", "left_anti"), max_dist)
 
-        def crowd(keys: DataFrame, col: str, sigs: DataFrame) -> DataFrame:
-            members = sigs.join(crowded, "sig", "left_semi").select("kid").distinct()
-            # Each becomes hundreds of rows, so they are spread over all tasks.
-            spread = keys.join(members, "kid", "left_semi").repartition(shuffle_partitions(spark), "kid")
-            return _signatures(spread, col, max_dist, False)
-
-        near = near.unionByName(_sharing(crowd(lk, "l", lsig.filter("own")), crowd(rk, "r", rsig), max_dist))
+        def crowd(keys: DataFrame, col: str, sigs: DataFrame, own: bool) -> DataFrame:
+            sigs = sigs.join(crowded, "sig", "left_semi")
+            members = sigs.groupBy("kid").agg(F.collect_set("sig").alias("shared"))
+            # Each becomes a hundred rows or more, so they are spread over all tasks.
+            spread = keys.join(members, "kid").repartition(shuffle_partitions(spark), "kid")
+            return spread.select("kid", F.col(col).alias("s"), "shared").mapInArrow(
+                partial(rest_batches, own=own), "kid long, sig long"
+            )
+
+        left = crowd(lk, "l", lsig.filter("own"), True).withColumnRenamed("kid", "lkid")
+        right = crowd(rk, "r", rsig, False).withColumnRenamed("kid", "rkid")
+        met = left.join(right.hint("merge"), "sig").filter(F.col("lkid") != F.col("rkid"))
+        near = near.unionByName(met.select("lkid", "rkid"))
     near = near.distinct()
     same = lk.select(F.col("kid").alias("lkid")).join(
         rk.select(F.col("kid").alias("rkid")), F.col("lkid") == F.col("rkid")

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cornerman.functions.distance import osa
-from cornerman.functions.signatures import letter_bits, piece_hashes, variant_hashes
+from cornerman.functions.signatures import letter_bits, piece_hashes, rest_hashes, variant_hashes
 from cornerman.operators import fuzzy
 from cornerman.operators.fuzzy import fuzzy_left_join, matching_key_pairs
 from cornerman.plans import odds
@@ -62,6 +62,29 @@ def test_close_strings_share_two_pieces(a, edits):
         assert int(letter_bits([a], len(a))[0] ^ letter_bits([b], len(b))[0]).bit_count() <= 4
 
 
+def _rests(s, shared, own):
+    found = rest_hashes([s], len(s), [np.array(shared, np.int64)], own)
+    return [h for _, hashes in found for h in hashes[0].tolist()]
+
+
+@settings(max_examples=3000, deadline=None)
+@given(st.text("abcdeé ", max_size=40), st.lists(st.tuples(st.integers(0, 40), st.integers(0, 3)), max_size=2))
+def test_close_strings_share_a_rest_beside_their_pieces(a, edits):
+    b = _edited(a, edits)
+    if osa(a, b) <= 2:
+        (x, own), (y, _) = piece_hashes([a], len(a)), piece_hashes([b], len(b))
+        shared = sorted(set(x[0, own].view(np.int64).tolist()) & set(y[0].view(np.int64).tolist()))
+        assert set(_rests(a, shared, True)) & set(_rests(b, shared, False))
+
+
+def test_few_rests_for_strings_that_share_a_name():
+    """All bouts of one fighter share the pieces of the name; the whole
+    string's deletions would be 379 rows for each."""
+    s = "Teodor Vashkin Bo Nussaste."
+    sigs, own = piece_hashes([s], len(s))
+    assert len(_rests(s, sigs[0, own].view(np.int64)[:1], True)) <= 130
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.text("abc", max_size=7), st.text("abc", max_size=7), st.integers(0, 3))
 def test_capped_osa(a, b, cap):
