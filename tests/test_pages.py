@@ -73,6 +73,16 @@ def test_card_and_bout_extraction(spark):
     assert rejects == {P.BOUT_Y: "no_table"}
 
 
+def test_more_pages_are_parsed_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(extract, "PAGES_IN_TASK", 3)
+    html = P.bout_page("Ana Reyes", "Bo Lind")
+    crawl = P.crawl_table(spark, [(i, f"{P.BOUT_X}{i}", 0, 200, html) for i in range(60)])
+    tasks = extract.parse_bout_pages(crawl).select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()
+    assert sum(r["count"] for r in tasks) == 60
+    # Twenty partitions, of which dealing by hash may leave a few empty.
+    assert len(tasks) > 12 > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_no_contest_and_rounds(spark):
     rnd = [("A", "B"), ("0", "0"), ("5 of 9", "1 of 2"), ("55%", "50%"), ("7 of 12", "2 of 4"),
            ("0 of 0", "0 of 1"), ("---", "0%"), ("0", "0"), ("1", "0"), ("0:10", "0:00")]
