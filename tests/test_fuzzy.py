@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cornerman.functions.distance import osa
-from cornerman.functions.signatures import letter_bits, piece_hashes, rest_hashes, variant_hashes
+from cornerman.functions.signatures import crowd_hashes, letter_bits, piece_hashes, rest_hashes, variant_hashes
 from cornerman.operators import fuzzy
 from cornerman.operators.fuzzy import fuzzy_left_join, matching_key_pairs
 from cornerman.plans import odds
@@ -85,6 +85,34 @@ def test_few_rests_for_strings_that_share_a_name():
     assert len(_rests(s, sigs[0, own].view(np.int64)[:1], True)) <= 130
 
 
+def _met_by(s, crowded, own):
+    codes = np.array([[ord(c) + 1 for c in s]], np.uint64).reshape(1, len(s))
+    found = crowd_hashes(codes, np.array(sorted(crowded), np.int32), own)
+    return [int(h[0]) for _, h, _ in found]
+
+
+@settings(max_examples=1000, deadline=None)
+@given(
+    st.text("abcdeé ", max_size=40), st.lists(st.tuples(st.integers(0, 40), st.integers(0, 3)), max_size=2), st.integers(1, 3)
+)
+def test_close_strings_meet_however_crowded_their_pieces(a, edits, rounds):
+    b = _edited(a, edits)
+    if osa(a, b) <= 2:
+        crowded = set()
+        for _ in range(rounds):
+            shared = set(_met_by(a, crowded, True)) & set(_met_by(b, crowded, False))
+            assert shared
+            crowded |= shared
+
+
+def test_crowded_names_take_few_rows():
+    """A matchup of a fighter with very many bouts is found by pieces of the
+    opponent's name; deleting characters from it would take 120 rows."""
+    s = "Teodor Vashkin Bo Nussaste."
+    first = _met_by(s, set(), True)[0]
+    assert len(_met_by(s, {first}, True)) == 11 and len(_met_by(s, {first}, False)) <= 50
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.text("abc", max_size=7), st.text("abc", max_size=7), st.integers(0, 3))
 def test_capped_osa(a, b, cap):
