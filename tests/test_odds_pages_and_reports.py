@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cornerman.functions.distance import osa
 from cornerman.plans import clusters, history, model, refresh
+from cornerman.sources import tables
 from cornerman.sources.tables import read_table
 
 import pages as P
@@ -111,6 +112,15 @@ def test_csv_round_trip_loses_nothing(spark, data_root, scratch):
     assert again.exceptAll(back).count() == 0
 
 
+def test_csv_export_is_cut_into_files(spark, scratch, monkeypatch):
+    """A file is read by one task, so none may grow with the table."""
+    monkeypatch.setattr(tables, "CSV_ROWS", 2)
+    path = os.path.join(scratch, "cut-csv")
+    tables.write_csv_table(spark.range(5).coalesce(1), path)
+    assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 3
+    assert sorted(r.id for r in tables.read_csv_table(spark, path, "id long").collect()) == list(range(5))
+
+
 def test_win_model_beats_the_base_rate(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     scored = model.win_probability_model_job(spark, folder)
