@@ -4,12 +4,20 @@ against an all-pairs comparison."""
 import random
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cornerman.functions.distance import osa
-from cornerman.functions.signatures import crowd_hashes, letter_bits, piece_hashes, rest_hashes, variant_hashes
+from cornerman.functions.signatures import (
+    crowd_hashes,
+    letter_bits,
+    piece_hashes,
+    rest_hashes,
+    signature_batches,
+    variant_hashes,
+)
 from cornerman.operators import fuzzy
 from cornerman.operators.fuzzy import fuzzy_left_join, matching_key_pairs
 from cornerman.plans import odds
@@ -91,6 +99,35 @@ def _met_by(s, crowded, own):
     return [int(h[0]) for _, h, _ in found]
 
 
+def _signed(s, crowded, own):
+    """The signatures by which the join finds ``s``."""
+    batch = pa.RecordBatch.from_pydict({"kid": [1], "s": [s]})
+    found = signature_batches([batch], 2, own, np.array(sorted(crowded), np.int32))
+    return [sig for b in found for sig in b.column("sig").to_pylist()]
+
+
+@settings(max_examples=1000, deadline=None)
+@given(
+    st.text("abcdeé ", max_size=40), st.lists(st.tuples(st.integers(0, 40), st.integers(0, 3)), max_size=2), st.integers(1, 4)
+)
+def test_close_strings_meet_in_the_join(a, edits, rounds):
+    b = _edited(a, edits)
+    if osa(a, b) <= 2:
+        crowded = set()
+        for _ in range(rounds):
+            shared = set(_signed(a, crowded, True)) & set(_signed(b, crowded, False))
+            assert shared
+            crowded |= shared
+
+
+def test_the_join_shuffles_few_rows_for_each_string():
+    """Also for a fighter with very many bouts, whose name is crowded however it is cut."""
+    s = "Teodor Vashkin Bo Nussaste."
+    assert len(_signed(s, set(), True)) == 3 and len(_signed(s, set(), False)) <= 15
+    first, rest = _signed(s, set(), True)[0], _signed(s, {_signed(s, set(), True)[0]}, True)[0]
+    assert len(_signed(s, {first, rest}, True)) == 7 and len(_signed(s, {first, rest}, False)) <= 30
+
+
 @settings(max_examples=1000, deadline=None)
 @given(
     st.text("abcdeé ", max_size=40), st.lists(st.tuples(st.integers(0, 40), st.integers(0, 3)), max_size=2), st.integers(1, 3)
