@@ -1,13 +1,14 @@
 """Page extraction and the incremental refresh on made-up pages."""
 
 import os
+import tracemalloc
 
 import pandas as pd
 from pyspark.sql import functions as F
 
 from cornerman.plans import extract, refresh
 from cornerman.sources import html
-from cornerman.sources.html import parse_html, select, table_rows
+from cornerman.sources.html import _page_record, parse_html, pick, select, table_rows
 from cornerman.sources.schemas import BOUT_HISTORY_COLUMNS
 from cornerman.sources.table_set import TableSet
 from cornerman.plans import extract as X
@@ -176,3 +177,21 @@ def test_padding_is_no_cell_and_stray_end_tags_close_nothing(spark):
     crawl = P.crawl_table(spark, [(1, P.BOUT_X, 0, 200, stray)])
     rows = X.page_table_rows(X.latest_pages(crawl)).orderBy("row_no").collect()
     assert [r.cells for r in rows] == [["a", "b"], ["c", "d"]]
+
+
+def test_picked_elements_are_those_of_the_whole_page():
+    html = "<div id=x><p>a<a href=1>b<i>c</i></a><p><i>d</i><a class='k l'>e<table><tr><td><a>f</table></div><a>g"
+    for selector in ("a", "a.k", "#x p i", "i:first-child", "p a:first-child", "table", "#x"):
+        want = [(n.tag, n.attrs, n.text()) for n in select(parse_html(html), selector)]
+        assert [(n.tag, n.attrs, n.text()) for n in pick(html, {selector, "a"})[selector]] == want
+
+
+def test_long_pages_are_not_held_whole():
+    """An index page lists every card in a row of its own."""
+    row = "<tr><td><i><a href='/c'>Card</a> <span>June 1</span></i></td><td> Town </td><td><b>x</b> <b>y</b></td></tr>"
+    html = "<table>" + row * 5000 + "</table>"
+    tracemalloc.start()
+    assert len(_page_record(html, {"links": "a"}, {})["links"]) == 5000
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8 * len(html)

@@ -106,4 +106,4 @@ def test_only_repeated_bouts_are_compared_whole(spark):
     rows = [("a", 1, "x"), ("a", 1, "x"), ("a", 2, "y"), ("b", 1, "x"), (None, 1, None), (None, None, None)]
     found = history.history_duplicates(spark.createDataFrame(rows, "fights string, batch_id long, method string"))
     assert set(map(tuple, found.collect())) == {("a", 3, 2, 2), (None, 2, 2, 1)}
-    assert "Expand" not in found._jdf.queryExecution().optimizedPlan().toString().split("Join LeftSemi")[1]
+    assert "Expand" not in found._jdf.queryExecution().optimizedPlan().toString()
