@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cornerman.operators.fuzzy import matching_key_pairs
 from cornerman.operators.graph import connected_components
+from cornerman.operators.ordinal import materialize
 from cornerman.sources.tables import read_table
 
 
@@ -27,11 +28,14 @@ def fighter_names(history: DataFrame, odds_lines: DataFrame) -> DataFrame:
 
 
 def name_clusters(names: DataFrame, max_dist: int = 1) -> DataFrame:
+    # Both sides of the join and the components read them.
+    names = materialize(names, "names")
     links = matching_key_pairs(
         names.select(F.col("name").alias("l")),
         names.select(F.col("name").alias("r")),
         max_dist,
         "osa",
+        once=True,
     ).filter(F.col("l") != F.col("r"))
     comps = connected_components(
         names.select(F.col("name").alias("id")),

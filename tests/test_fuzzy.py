@@ -289,3 +289,12 @@ def test_left_join_keeps_rows_without_a_match(spark):
     right = spark.createDataFrame([("Ana Reyse", 10)], "b string, j int")
     found = {(r.i, r.j) for r in fuzzy_left_join(left, right, "a", "b").collect()}
     assert found == {(1, 10), (2, None), (3, None)}
+
+
+def test_names_matched_with_themselves_come_once(spark):
+    names = sorted(set(_names(80, 7)))
+    l, r = (spark.createDataFrame([(s,) for s in names], f"{c} string") for c in "lr")
+    for dist in (1, 2):
+        got = [frozenset((x.l, x.r)) for x in matching_key_pairs(l, r, dist, once=True).filter("l != r").collect()]
+        want = {frozenset((a, b)) for a in names for b in names if a != b and osa(a, b) <= dist}
+        assert set(got) == want and len(got) == len(want)
